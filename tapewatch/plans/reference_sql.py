@@ -144,3 +144,110 @@ EITHER_SIDE_ALERTS_SQL = f"""WITH {TRADES_CTE}, {WATCHED_TRADES_CTE}, {_sliding_
 SELECT window_end, account, buy, sell,
        CAST({_tier('greatest(buy, sell)', '50000000', '100000000', '300000000')} AS DECIMAL(18,2)) AS threshold
 FROM sliding_buy_sell WHERE buy >= 50000000 OR sell >= 50000000"""
+
+
+# Per security and window end: window stats over valid quotes.
+SLIDING_QUOTE_STATS_CTE = """
+sliding_quote_stats AS (
+  SELECT to_timestamp(e) AS window_end, sec_code, max(ts) AS last_ts, sum(turnover) AS turnover,
+         min(price) AS low, max(price) AS high
+  FROM quotes, generate_series(epoch_us(ts) // 1000000 + 1, epoch_us(ts) // 1000000 + 180) AS g(e)
+  GROUP BY ALL
+)"""
+
+# Running total of all turnover before each window end (cumulative mode).
+_CUMULATIVE_CTE = """
+quote_cumulative AS (
+  SELECT sec_code, ts, sum(turnover) OVER (PARTITION BY sec_code ORDER BY ts
+                                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+  FROM quotes
+),
+running AS (
+  SELECT s.*, c.total FROM sliding_quote_stats s
+  ASOF JOIN quote_cumulative c ON s.sec_code = c.sec_code AND s.window_end > c.ts
+)"""
+
+_OVERLAP_CTE = """
+running AS (
+  SELECT *, sum(turnover) OVER (PARTITION BY sec_code ORDER BY window_end
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+  FROM sliding_quote_stats
+)"""
+
+_SLIDE_COUNT_CTE = """
+running AS (
+  SELECT *, count(*) OVER (PARTITION BY sec_code ORDER BY window_end
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS windows,
+         CAST(1 AS DECIMAL(1,0)) AS one
+  FROM sliding_quote_stats
+)"""
+
+_AMPLITUDE = ("CAST(high - low AS DOUBLE) / CAST(CASE WHEN low = 0 THEN 1 ELSE abs(low) END AS DOUBLE)")
+_AMP_DEN = "CASE WHEN low = 0 THEN 1 ELSE abs(low) END"
+
+
+def _running_cte(mode: str) -> str:
+    return {"cumulative": _CUMULATIVE_CTE, "overlap": _OVERLAP_CTE, "slide_count": _SLIDE_COUNT_CTE}[mode]
+
+
+def _share_parts(mode: str) -> tuple[str, str]:
+    return ("one", "windows") if mode == "slide_count" else ("turnover", "total")
+
+
+def _running_sql(mode: str, source_cte: str = "") -> str:
+    num, den = _share_parts(mode)
+    measure = "windows" if mode == "slide_count" else "total"
+    return f"""WITH {QUOTES_CTE}, {SLIDING_QUOTE_STATS_CTE}, {_running_cte(mode)}
+SELECT window_end, sec_code, turnover, {measure},
+       CASE WHEN {den} <> 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) END AS share,
+       {_AMPLITUDE} AS amplitude
+FROM running"""
+
+
+def _ge(num: str, den: str, bound: str) -> str:
+    return (f"(CASE WHEN {den} > 0 THEN {num} >= {bound} * {den} "
+            f"WHEN {den} < 0 THEN {num} <= {bound} * {den} ELSE false END)")
+
+
+def _lt(num: str, den: str, bound: str) -> str:
+    return (f"(CASE WHEN {den} > 0 THEN {num} < {bound} * {den} "
+            f"WHEN {den} < 0 THEN {num} > {bound} * {den} ELSE false END)")
+
+
+def _ratio_tier(num: str, den: str, t1: str, t2: str, t3: str) -> str:
+    return (f"CAST(CASE WHEN {_ge(num, den, t3)} THEN {t3} WHEN {_ge(num, den, t2)} THEN {t2} "
+            f"ELSE {t1} END AS DECIMAL(10,4))")
+
+
+def _volatility_sql(mode: str, watched: bool, amp=("0.02", "0.04", "0.06"),
+                    share=("0.001", "0.005", "0.1")) -> str:
+    num, den = _share_parts(mode)
+    stats_source = "watched_quotes" if watched else "quotes"
+    ctes = f"{QUOTES_CTE}, {WATCHED_QUOTES_CTE}" if watched else QUOTES_CTE
+    stats = SLIDING_QUOTE_STATS_CTE.replace("FROM quotes,", f"FROM {stats_source},")
+    running = _running_cte(mode).replace("FROM quotes\n", f"FROM {stats_source}\n")
+    return f"""WITH {ctes}, {stats}, {running}
+SELECT window_end, sec_code,
+       CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) AS share,
+       {_ratio_tier(num, den, *share)} AS share_threshold,
+       {_AMPLITUDE} AS amplitude,
+       {_ratio_tier('(high - low)', _AMP_DEN, *amp)} AS amplitude_threshold
+FROM running
+WHERE {_ge(num, den, share[0])} AND {_lt(num, den, '0.999')} AND {_ge('(high - low)', _AMP_DEN, amp[0])}"""
+
+
+SLIDING_QUOTE_STATS_SQL = f"WITH {QUOTES_CTE}, {SLIDING_QUOTE_STATS_CTE} SELECT * FROM sliding_quote_stats"
+RUNNING_TURNOVER_SQL = _running_sql("cumulative")
+RUNNING_TURNOVER_OVERLAP_SQL = _running_sql("overlap")
+RUNNING_TURNOVER_SLIDE_COUNT_SQL = _running_sql("slide_count")
+VOLATILITY_ALERTS_SQL = _volatility_sql("cumulative", True)
+VOLATILITY_ALERTS_OVERLAP_SQL = _volatility_sql("overlap", True)
+VOLATILITY_ALERTS_SLIDE_COUNT_SQL = _volatility_sql("slide_count", True)
+VOLATILITY_ALERTS_ALL_SECURITIES_SQL = _volatility_sql(
+    "cumulative", False, amp=("0.20", "0.21", "0.22"), share=("0.05", "0.2", "0.4"))
+
+PEAK_QUOTE_AMPLITUDE_SQL = f"""WITH {QUOTES_CTE}, {SLIDING_QUOTE_STATS_CTE},
+amp AS (SELECT sec_code, window_end, {_AMPLITUDE} AS amplitude FROM sliding_quote_stats)
+SELECT sec_code, amplitude AS peak_amplitude, window_end AS peak_window_end
+FROM (SELECT *, row_number() OVER (PARTITION BY sec_code ORDER BY amplitude DESC, window_end) AS rn FROM amp)
+WHERE rn = 1"""
