@@ -251,3 +251,45 @@ amp AS (SELECT sec_code, window_end, {_AMPLITUDE} AS amplitude FROM sliding_quot
 SELECT sec_code, amplitude AS peak_amplitude, window_end AS peak_window_end
 FROM (SELECT *, row_number() OVER (PARTITION BY sec_code ORDER BY amplitude DESC, window_end) AS rn FROM amp)
 WHERE rn = 1"""
+
+
+def _trailing_sql(source: str) -> str:
+    # Per trade: same-account sums over [ts - 180 s, ts], both ends included.
+    return f"""
+SELECT t.topic, t."partition", t."offset", t.ts, t.account,
+       (SELECT coalesce(sum(u.amount), 0) FROM {source} u WHERE u.account = t.account AND u.side = 'B'
+          AND u.ts BETWEEN t.ts - INTERVAL 180 SECOND AND t.ts) AS buy,
+       (SELECT coalesce(sum(u.amount), 0) FROM {source} u WHERE u.account = t.account AND u.side = 'S'
+          AND u.ts BETWEEN t.ts - INTERVAL 180 SECOND AND t.ts) AS sell
+FROM {source} t"""
+
+
+_BS_TIER = _tier("greatest(buy, sell)", "50000000", "100000000", "300000000")
+
+TRAILING_BUY_SELL_SQL = f"WITH {TRADES_CTE} {_trailing_sql('trades')}"
+
+BUY_SELL_MONITOR_SQL = f"""WITH {TRADES_CTE}, {WATCHED_TRADES_CTE}, monitor AS ({_trailing_sql('watched_trades')})
+SELECT *, CAST({_BS_TIER} AS DECIMAL(18,2)) AS threshold FROM monitor"""
+
+BUY_SELL_THRESHOLD_ALERTS_SQL = f"""WITH {TRADES_CTE}, {WATCHED_TRADES_CTE}, monitor AS ({_trailing_sql('watched_trades')})
+SELECT *, CAST({_BS_TIER} AS DECIMAL(18,2)) AS threshold FROM monitor
+WHERE buy >= 50000000 OR sell >= 50000000"""
+
+BUY_SELL_TICKS_SQL = f"""WITH {TRADES_CTE}, {WATCHED_TRADES_CTE},
+spans AS (
+  SELECT account, side, amount, (epoch_us(ts) + 999999) // 1000000 AS lo,
+         (epoch_us(ts) + 180000000) // 1000000 AS hi
+  FROM watched_trades
+),
+live AS (
+  SELECT account, tick, sum(CASE WHEN side = 'B' THEN amount ELSE 0 END) AS buy,
+         sum(CASE WHEN side = 'S' THEN amount ELSE 0 END) AS sell
+  FROM spans, generate_series(lo, hi) AS g(tick) GROUP BY ALL
+),
+closing AS (
+  SELECT DISTINCT l.account, l.tick + 1 AS tick FROM live l
+  WHERE NOT EXISTS (SELECT 1 FROM live m WHERE m.account = l.account AND m.tick = l.tick + 1)
+)
+SELECT to_timestamp(tick) AS tick_ts, account, buy, sell, CAST({_BS_TIER} AS DECIMAL(18,2)) AS threshold FROM live
+UNION ALL
+SELECT to_timestamp(tick), account, 0, 0, CAST(50000000 AS DECIMAL(18,2)) FROM closing"""
