@@ -121,3 +121,26 @@ def ensure_no_rejects(rejects: DataFrame) -> None:
         raise RejectedRecordError(
             f"{r['reason']} at {r['topic']}/{r['partition']}/{r['offset']}: {r['value']!r}"
         )
+
+
+def quality_counts(classified: DataFrame) -> DataFrame:
+    """Per topic partition: raw rows, distinct records, redeliveries and outcomes.
+
+    ``classified`` holds every raw row with its reject reason (null if valid).
+    Rows are first reduced per record (map-side), then counted per partition.
+    """
+    per_record = classified.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("reason").alias("reason")
+    )
+    counts = per_record.groupBy("topic", "partition").agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("reason") == "null_value").alias("null_value"),
+        F.count_if(F.col("reason") == "short_line").alias("short_line"),
+        F.count_if(F.col("reason") == "bad_number").alias("bad_number"),
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+    )
+    return counts.select(
+        "topic", "partition", "rows", "records", (F.col("rows") - F.col("records")).alias("redelivered"),
+        "null_value", "short_line", "bad_number", "valid",
+    )

@@ -293,3 +293,99 @@ closing AS (
 SELECT to_timestamp(tick) AS tick_ts, account, buy, sell, CAST({_BS_TIER} AS DECIMAL(18,2)) AS threshold FROM live
 UNION ALL
 SELECT to_timestamp(tick), account, 0, 0, CAST(50000000 AS DECIMAL(18,2)) FROM closing"""
+
+
+FEED_QUALITY_REPORT_SQL = f"""WITH {TRADES_CTE}, {QUOTES_CTE},
+raw AS (
+  SELECT topic, "partition", count(*) AS n_rows FROM trade_messages GROUP BY ALL
+  UNION ALL SELECT topic, "partition", count(*) FROM quote_messages GROUP BY ALL
+),
+checked AS (
+  SELECT topic, "partition", "offset", reason FROM trade_checked
+  UNION ALL SELECT topic, "partition", "offset", reason FROM quote_checked
+)
+SELECT r.topic, r."partition", r.n_rows AS "rows", count(*) AS records, r.n_rows - count(*) AS redelivered,
+       count(*) FILTER (WHERE reason = 'null_value') AS null_value,
+       count(*) FILTER (WHERE reason = 'short_line') AS short_line,
+       count(*) FILTER (WHERE reason = 'bad_number') AS bad_number,
+       count(*) FILTER (WHERE reason IS NULL) AS valid
+FROM raw r JOIN checked c USING (topic, "partition")
+GROUP BY r.topic, r."partition", r.n_rows"""
+
+_ENVELOPES = """
+envelopes AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM trade_messages
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM quote_messages
+),
+bounds AS (
+  SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS end_offset
+  FROM envelopes GROUP BY ALL
+),
+saved AS (
+  SELECT group_id, topic, "partition", arg_max("offset", (committed_at, "offset")) AS saved_offset,
+         max(committed_at) AS committed_at
+  FROM consumer_offsets GROUP BY ALL
+)"""
+
+OFFSET_MANIFEST_SQL = f"""WITH {_ENVELOPES}
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(DISTINCT "offset") AS records,
+       concat_ws('-', "partition", min("offset"), max("offset") + 1) AS segment
+FROM envelopes GROUP BY topic, "partition""""
+
+PARTITION_END_OFFSETS_SQL = f"""WITH {_ENVELOPES}
+SELECT topic, "partition", max("offset") + 1 AS end_offset FROM envelopes GROUP BY ALL"""
+
+LATE_RECORDS_SQL = f"""WITH {_ENVELOPES},
+recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM envelopes),
+prior AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM recs
+)
+SELECT topic, "partition", "offset", "timestamp", (epoch_us(prev) - epoch_us("timestamp")) // 1000 AS lateness_ms
+FROM prior WHERE epoch_us(prev) - epoch_us("timestamp") > 60000000"""
+
+CONSUMER_LAG_SQL = f"""WITH {_ENVELOPES}
+SELECT s.group_id, s.topic, s."partition", s.saved_offset, s.committed_at, b.end_offset,
+       b.end_offset - s.saved_offset AS lag,
+       b.end_offset - greatest(s.saved_offset, b.earliest) AS retained_lag
+FROM saved s JOIN bounds b USING (topic, "partition")"""
+
+_RESUME_CTE = """
+resume AS (
+  SELECT g.group_id, b.topic, b."partition", b.earliest, s.saved_offset,
+         bool_and(s.saved_offset IS NOT NULL) OVER (PARTITION BY g.group_id, b.topic) AS complete
+  FROM (SELECT DISTINCT group_id, topic FROM consumer_offsets) g
+  JOIN bounds b USING (topic)
+  LEFT JOIN saved s ON s.group_id = g.group_id AND s.topic = b.topic AND s."partition" = b."partition"
+),
+positions AS (
+  SELECT group_id, topic, "partition",
+         CASE WHEN complete AND saved_offset >= earliest THEN saved_offset ELSE earliest END AS start_offset,
+         CASE WHEN NOT complete THEN 'reset' WHEN saved_offset >= earliest THEN 'saved' ELSE 'expired' END AS reason
+  FROM resume
+)"""
+
+RESUME_POSITIONS_SQL = f"WITH {_ENVELOPES}, {_RESUME_CTE} SELECT * FROM positions"
+
+ARCHIVE_RESUME_SQL = f"""WITH {_ENVELOPES}, {_RESUME_CTE}
+SELECT p.topic, p."partition", p.start_offset, b.end_offset,
+       (SELECT count(DISTINCT e."offset") FROM envelopes e WHERE e.topic = p.topic
+          AND e."partition" = p."partition" AND e."offset" >= p.start_offset) AS records
+FROM positions p JOIN bounds b USING (topic, "partition") WHERE p.group_id = 'landing_b'"""
+
+FEED_LINE_COUNTS_SQL = """
+SELECT 'a' AS text, count(*) FILTER (WHERE contains(line, 'a')) AS lines FROM feed_lines
+UNION ALL SELECT 'b', count(*) FILTER (WHERE contains(line, 'b')) FROM feed_lines"""
+
+FEED_LINES_CONTAINING_SQL = "SELECT file_name, line_no, line FROM feed_lines WHERE contains(line, 'NaN')"
+
+PUBLISH_FEED_FILES_SQL = """
+SELECT file_name, line_no,
+       CASE WHEN starts_with(file_name, 'xfer_') THEN 'trade_transfer' ELSE 'quote_snapshot' END AS topic,
+       CASE WHEN starts_with(file_name, 'xfer_') THEN string_split(line, '^|')[4]
+            ELSE string_split(line, '^|')[2] END AS key,
+       line AS value
+FROM feed_lines
+WHERE NOT regexp_full_match(line, '\\s*') AND (starts_with(file_name, 'xfer_') OR starts_with(file_name, 'snap_'))"""
