@@ -331,7 +331,8 @@ OFFSET_MANIFEST_SQL = f"""WITH {_ENVELOPES}
 SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
        count(DISTINCT "offset") AS records,
        concat_ws('-', "partition", min("offset"), max("offset") + 1) AS segment
-FROM envelopes GROUP BY topic, "partition""""
+FROM envelopes GROUP BY topic, "partition"
+"""
 
 PARTITION_END_OFFSETS_SQL = f"""WITH {_ENVELOPES}
 SELECT topic, "partition", max("offset") + 1 AS end_offset FROM envelopes GROUP BY ALL"""
