@@ -6,7 +6,7 @@ from .measures import (
     ratio_at_least,
     ratio_below,
     ratio_double,
-    ratio_rounded_text,
+    with_ratio_text,
     ratio_tier,
     trade_amount,
 )
@@ -34,7 +34,7 @@ __all__ = [
     "ratio_at_least",
     "ratio_below",
     "ratio_double",
-    "ratio_rounded_text",
+    "with_ratio_text",
     "ratio_tier",
     "segment_name",
     "split_fields",

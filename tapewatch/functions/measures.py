@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -65,21 +65,23 @@ def ratio_tier(num: Column, den: Column, tiers) -> Column:
     )
 
 
-def ratio_rounded_text(num: Column, den: Column, scale: int) -> Column:
-    """``num / den`` rounded half away from zero to ``scale`` decimals, as text.
+def with_ratio_text(df: DataFrame, num: str, den: str, scale: int, out: str) -> DataFrame:
+    """Add column ``out``: ``num / den`` rounded half away from zero to ``scale`` places.
 
     Works on the exact ratio with integer arithmetic, so no intermediate
-    rounding can move a value across a half.
+    rounding can move a value across a half.  Intermediate steps are separate
+    columns, which keeps the generated code small.  Null when ``den`` is 0.
     """
     factor = F.lit(10**scale).cast("decimal(20,0)")
-    n = F.abs(num) * factor
-    d = F.abs(den)
-    q = (n / d).cast("decimal(38,0)")  # may round; corrected with the remainder
-    q = F.when(q * d > n, q - 1).otherwise(q)
-    q = F.when((q + 1) * d <= n, q + 1).otherwise(q)
-    rem = n - q * d
-    rounded = F.when(rem * 2 >= d, q + 1).otherwise(q)
-    negative = ((num < 0) & (den > 0)) | ((num > 0) & (den < 0))
-    value = (rounded.cast("decimal(38,0)") / factor).cast(f"decimal(38,{scale})")
-    text = value.cast("string")
-    return F.when(den == 0, None).when(negative & (rounded != 0), F.concat(F.lit("-"), text)).otherwise(text)
+    tmp = [f"_{out}_{k}" for k in ("n", "d", "q", "r")]
+    n, d, q, r = (F.col(c) for c in tmp)
+    df = df.withColumn(tmp[0], F.abs(F.col(num)) * factor).withColumn(tmp[1], F.abs(F.col(den)))
+    # The decimal quotient may be rounded; one step either way corrects it.
+    df = df.withColumn(tmp[2], F.when(d != 0, (n / d).cast("decimal(38,0)")))
+    df = df.withColumn(tmp[2], F.when(q * d > n, q - 1).otherwise(q))
+    df = df.withColumn(tmp[2], F.when((q + 1) * d <= n, q + 1).otherwise(q))
+    df = df.withColumn(tmp[3], F.when(2 * (n - q * d) >= d, q + 1).otherwise(q))
+    negative = ((F.col(num) < 0) & (F.col(den) > 0)) | ((F.col(num) > 0) & (F.col(den) < 0))
+    text = (r.cast("decimal(38,0)") / factor).cast(f"decimal(38,{scale})").cast("string")
+    df = df.withColumn(out, F.when(negative & (r != 0), F.concat(F.lit("-"), text)).otherwise(text))
+    return df.drop(*tmp)

@@ -29,13 +29,16 @@ from ..functions.tiers import either_side_tier
 
 BUY = "B"
 SELL = "S"
-_ZERO = F.lit(0).cast("decimal(29,8)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(29,8)")
 
 
 def _side_amounts():
     return (
-        F.when(F.col("side") == BUY, F.col("amount")).otherwise(_ZERO),
-        F.when(F.col("side") == SELL, F.col("amount")).otherwise(_ZERO),
+        F.when(F.col("side") == BUY, F.col("amount")).otherwise(_zero()),
+        F.when(F.col("side") == SELL, F.col("amount")).otherwise(_zero()),
     )
 
 
@@ -116,7 +119,7 @@ def buy_sell_ticks(trades: DataFrame, horizon_s: int, tiers: Tiers, tick_s: int
         F.explode(F.sequence("_lo", "_hi", F.lit(t))).alias("_tick"),
     )
     closing = groups.select(
-        "account", _ZERO.alias("_b"), _ZERO.alias("_s"), F.lit(0).alias("_live"),
+        "account", _zero().alias("_b"), _zero().alias("_s"), F.lit(0).alias("_live"),
         (F.col("_hi") + F.lit(t)).alias("_tick"),
     )
     ticks = live.unionByName(closing).groupBy("account", "_tick").agg(

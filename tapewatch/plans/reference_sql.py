@@ -390,3 +390,44 @@ SELECT file_name, line_no,
        line AS value
 FROM feed_lines
 WHERE NOT regexp_full_match(line, '\\s*') AND (starts_with(file_name, 'xfer_') OR starts_with(file_name, 'snap_'))"""
+
+
+# Market-time clock text: UTC+8, 12-hour clock, milliseconds.
+def _clock(ts: str) -> str:
+    return f"strftime(CAST({ts} AS TIMESTAMP) + INTERVAL 8 HOUR, '%I:%M:%S.%g')"
+
+
+def _money(x: str) -> str:
+    return f"CAST(CAST(round({x}, 2) AS DECIMAL(38,2)) AS VARCHAR)"
+
+
+AMOUNT_ALERT_LINES_SQL = f"""WITH alerts AS ({AMOUNT_ALERTS_SQL})
+SELECT window_end, account, side,
+       concat_ws('|', {_clock('window_end')}, '(' || account || ',' || side || ')', {_money('amount')},
+                 {_money('threshold')}) AS line
+FROM alerts"""
+
+AMOUNT_ALERT_TABLE_SQL = f"""WITH lines AS ({AMOUNT_ALERT_LINES_SQL})
+SELECT string_split(line, '|')[1] AS warn_time, string_split(line, '|')[2] AS warn_obj,
+       string_split(line, '|')[3] AS warn_amt, string_split(line, '|')[4] AS threshold_amt
+FROM lines"""
+
+EXPORT_ALERTS_TO_DATABASE_SQL = AMOUNT_ALERT_TABLE_SQL
+
+VOLATILITY_ALERT_LINES_SQL = f"""WITH alerts AS ({VOLATILITY_ALERTS_SQL})
+SELECT window_end, sec_code,
+       concat_ws('|', {_clock('window_end')}, sec_code, printf('%.4f', share),
+                 CAST(share_threshold AS VARCHAR), printf('%.4f', amplitude),
+                 CAST(amplitude_threshold AS VARCHAR)) AS line
+FROM alerts"""
+
+VOLATILITY_ALERT_TABLE_SQL = f"""WITH lines AS ({VOLATILITY_ALERT_LINES_SQL})
+SELECT string_split(line, '|')[1] AS warn_time, string_split(line, '|')[2] AS warn_obj,
+       string_split(line, '|')[3] AS warn_pct, string_split(line, '|')[4] AS thresh_pct,
+       string_split(line, '|')[5] AS warn_rate, string_split(line, '|')[6] AS thresh_rate
+FROM lines"""
+
+BUY_SELL_REPORT_LINES_SQL = f"""WITH monitor AS ({BUY_SELL_MONITOR_SQL})
+SELECT topic, "partition", "offset",
+       concat_ws('|', {_clock('ts')}, account, {_money('buy')}, {_money('sell')}, {_money('threshold')}) AS line
+FROM monitor"""
