@@ -21,8 +21,9 @@ def _dec(x) -> Decimal:
 class SlidingWindow:
     """Epoch-aligned sliding windows ``[end - width, end)`` every ``slide``.
 
-    Both values are whole seconds.  A window is identified by its end, which is
-    a multiple of ``slide`` seconds since the Unix epoch.
+    Both values are whole seconds.  As in Spark's ``window()``, window starts
+    are multiples of ``slide`` seconds since the Unix epoch; a window is
+    identified by its end.
     """
 
     width_s: int = 180

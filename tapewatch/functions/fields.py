@@ -12,9 +12,14 @@ _SEPARATOR_REGEX = r"\^\|"
 PLAIN_DECIMAL_REGEX = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
-def split_fields(value: Column) -> Column:
-    """Split a wire line on ``^|``, keeping empty fields, trailing ones included."""
-    return F.split(value, _SEPARATOR_REGEX, -1)
+def split_fields(value: Column, max_fields: int = -1) -> Column:
+    """Split a wire line on ``^|``, keeping empty fields, trailing ones included.
+
+    With ``max_fields`` the split stops after that many fields, the last one
+    holding the rest of the line, so long trailing remarks are not scanned.
+    The field count stays exact up to ``max_fields - 1``.
+    """
+    return F.split(value, _SEPARATOR_REGEX, max_fields)
 
 
 def field(fields: Column, index: int) -> Column:

@@ -41,7 +41,7 @@ def _reason(value: Column, fields: Column, min_fields: int, numbers: list[Column
 
 def classify_trades(messages: DataFrame) -> DataFrame:
     """Every trade message with its typed fields and reject reason (null if valid)."""
-    fields = split_fields(F.col("value"))
+    fields = split_fields(F.col("value"), TRADE_MIN_FIELDS + 1)
     price = to_decimal(field(fields, 7), 12, 4)
     quantity = to_decimal(field(fields, 8), 16, 4)
     return messages.select(
@@ -56,7 +56,7 @@ def classify_trades(messages: DataFrame) -> DataFrame:
 
 def classify_quotes(messages: DataFrame) -> DataFrame:
     """Every quote message with its typed fields and reject reason (null if valid)."""
-    fields = split_fields(F.col("value"))
+    fields = split_fields(F.col("value"), QUOTE_MIN_FIELDS + 1)
     turnover = to_decimal(field(fields, 9), 18, 4)
     price = to_decimal(field(fields, 14), 12, 4)
     return messages.select(

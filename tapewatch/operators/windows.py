@@ -53,14 +53,24 @@ def to_panes(rows: DataFrame, keys: Sequence[str], window: SlidingWindow,
 
 
 def _window_range(window: SlidingWindow) -> tuple[Column, Column]:
-    """First and last window end (seconds) a pane belongs to."""
+    """First and last window end (seconds) a pane belongs to.
+
+    As in Spark's ``window()``, window starts are multiples of the slide, so a
+    pane [P, P + g) lies in the windows starting in [P + g - W, P].
+    """
     g, s, w = window.pane_s, window.slide_s, window.width_s
     start = F.col(PANE) * F.lit(g)
-    first = _ceil_to(start + F.lit(g), s)
-    last = _floor_to(start + F.lit(w), s)
+    first = _ceil_to(start + F.lit(g - w), s) + F.lit(w)
+    last = _floor_to(start, s) + F.lit(w)
     return first, last
 
 
+def _align_ends(lo: Column, hi: Column, window: SlidingWindow) -> tuple[Column, Column]:
+    """Round an end range inward to ends whose window starts on the slide grid."""
+    w, s = window.width_s, window.slide_s
+    return _ceil_to(lo - F.lit(w), s) + F.lit(w), _floor_to(hi - F.lit(w), s) + F.lit(w)
+
+
 def explode_panes(panes: DataFrame, keys: Sequence[str], window: SlidingWindow,
                   window_aggs: Sequence[Column], block_windows: int = 4,
                   first: Column | None = None, last: Column | None = None,
@@ -137,6 +147,5 @@ def sliding_sums(rows: DataFrame, keys: Sequence[str], window: SlidingWindow,
     j = F.col("_wb")
     lo = F.when(F.col("_pp"), j * w).otherwise((j + 1) * w)
     hi = F.when(F.col("_pn"), (j + 2) * w - 1).otherwise((j + 1) * w - 1)
-    first = _ceil_to(F.greatest(f0, lo), window.slide_s)
-    last = _floor_to(F.least(l0, hi), window.slide_s)
+    first, last = _align_ends(F.greatest(f0, lo), F.least(l0, hi), window)
     return explode_panes(cands, keys, window, window_aggs, first=first, last=last, prepartitioned=True)
