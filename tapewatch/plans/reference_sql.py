@@ -431,3 +431,19 @@ BUY_SELL_REPORT_LINES_SQL = f"""WITH monitor AS ({BUY_SELL_MONITOR_SQL})
 SELECT topic, "partition", "offset",
        concat_ws('|', {_clock('ts')}, account, {_money('buy')}, {_money('sell')}, {_money('threshold')}) AS line
 FROM monitor"""
+
+
+# Every distinct record of both topics as the archive lands it (null value as '').
+ARCHIVE_STREAM_SQL = """
+SELECT DISTINCT topic, "partition", "offset", coalesce(value, '') AS value, '2026-03-05' AS trad_date
+FROM (SELECT topic, "partition", "offset", value FROM trade_messages
+      UNION ALL SELECT topic, "partition", "offset", value FROM quote_messages)"""
+
+ARCHIVE_REPLAY_SQL = ARCHIVE_STREAM_SQL
+
+# Published feed lines as the archive returns them.
+FEED_ARCHIVE_ROUND_TRIP_SQL = """
+SELECT CASE WHEN starts_with(file_name, 'xfer_') THEN 'trade_transfer' ELSE 'quote_snapshot' END AS topic,
+       line AS value, '2026-03-09' AS trad_date
+FROM feed_lines
+WHERE NOT regexp_full_match(line, '\\s*') AND (starts_with(file_name, 'xfer_') OR starts_with(file_name, 'snap_'))"""

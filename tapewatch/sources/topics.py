@@ -119,14 +119,18 @@ def publish_to_file_topic(records: DataFrame, topic_root: str, partitions: int =
 
     Each topic lands in its own folder under ``topic_root`` as envelope
     Parquet, compressed with ``compression`` ('snappy' or 'gzip'); the
-    timestamp is the publish time.  Returns the number of records published
+    timestamp is the record's own ``timestamp`` column when given, else the
+    publish time.  Returns the number of records published
     per file and topic.
     """
     if compression not in ("snappy", "gzip"):
         raise ValueError("compression must be 'snappy' or 'gzip'")
     placed = assign_offsets(assign_partitions(records, partitions, keyed))
+    created = F.current_timestamp()
+    if "timestamp" in records.columns:
+        created = F.coalesce(F.col("timestamp"), created)
     envelopes = placed.select(*[c for c in ENVELOPE_COLUMNS if c != "timestamp"],
-                              F.current_timestamp().alias("timestamp"), "file_name")
+                              created.alias("timestamp"), "file_name")
     envelopes.select(*ENVELOPE_COLUMNS, "file_name").write.mode("append") \
         .option("compression", compression).partitionBy("topic").parquet(topic_root)
     return records.groupBy("file_name", "topic").agg(F.count(F.lit(1)).alias("records"))
