@@ -22,6 +22,23 @@ def split_fields(value: Column, max_fields: int = -1) -> Column:
     return F.split(value, _SEPARATOR_REGEX, max_fields)
 
 
+def nth_field(value: Column, index: int) -> Column:
+    """Zero-based field of a wire line, found by literal separator search.
+
+    Only valid when the line has more than ``index`` fields (see
+    ``has_fields``); no regular expression or array is involved.
+    """
+    head = F.substring_index(value, FIELD_SEPARATOR, index + 1)
+    return F.substring_index(head, FIELD_SEPARATOR, -1) if index else head
+
+
+def has_fields(value: Column, count: int) -> Column:
+    """True when the line has at least ``count`` fields."""
+    if count <= 1:
+        return value.isNotNull()
+    return F.length(F.substring_index(value, FIELD_SEPARATOR, count - 1)) < F.length(value)
+
+
 def field(fields: Column, index: int) -> Column:
     """Zero-based field, or null when the line is too short."""
     return F.get(fields, index)

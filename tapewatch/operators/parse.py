@@ -2,7 +2,10 @@
 
 A record is a distinct (topic, partition, offset).  Redelivered copies of a
 record are identical rows, so records are deduplicated after parsing, on the
-narrow typed columns, which keeps the value strings out of the shuffle.
+narrow typed columns, which keeps the value strings out of the shuffle.  The
+deduplication is a ``distinct`` of the whole narrow row: a hash aggregation
+with no buffers, partially applied before the shuffle.  Fields are located
+by literal separator search, without building arrays.
 
 Each record is either valid or rejected with the first reason that applies:
 ``null_value``, ``short_line`` (too few fields) or ``bad_number`` (a numeric
@@ -14,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.fields import field, split_fields, to_decimal
+from ..functions.fields import has_fields, nth_field, to_decimal
 from ..functions.measures import trade_amount
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -28,61 +31,64 @@ class RejectedRecordError(ValueError):
     """Raised in strict mode when a record fails parsing."""
 
 
-def _reason(value: Column, fields: Column, min_fields: int, numbers: list[Column]) -> Column:
+def _reason(value: Column, min_fields: int, numbers: list[Column]) -> Column:
     bad = F.lit(False)
     for n in numbers:
         bad = bad | n.isNull()
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(F.size(fields) < min_fields, F.lit("short_line"))
+        .when(~has_fields(value, min_fields), F.lit("short_line"))
         .when(bad, F.lit("bad_number"))
     )
 
 
 def classify_trades(messages: DataFrame) -> DataFrame:
     """Every trade message with its typed fields and reject reason (null if valid)."""
-    fields = split_fields(F.col("value"), TRADE_MIN_FIELDS + 1)
-    price = to_decimal(field(fields, 7), 12, 4)
-    quantity = to_decimal(field(fields, 8), 16, 4)
+    v = F.col("value")
+    price = to_decimal(nth_field(v, 7), 12, 4)
+    quantity = to_decimal(nth_field(v, 8), 16, 4)
     return messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value",
-        field(fields, 3).alias("account"),
-        field(fields, 4).alias("side"),
+        nth_field(v, 3).alias("account"),
+        nth_field(v, 4).alias("side"),
         price.alias("price"),
         quantity.alias("quantity"),
-        _reason(F.col("value"), fields, TRADE_MIN_FIELDS, [price, quantity]).alias("reason"),
+        _reason(v, TRADE_MIN_FIELDS, [price, quantity]).alias("reason"),
     )
 
 
 def classify_quotes(messages: DataFrame) -> DataFrame:
     """Every quote message with its typed fields and reject reason (null if valid)."""
-    fields = split_fields(F.col("value"), QUOTE_MIN_FIELDS + 1)
-    turnover = to_decimal(field(fields, 9), 18, 4)
-    price = to_decimal(field(fields, 14), 12, 4)
+    v = F.col("value")
+    turnover = to_decimal(nth_field(v, 9), 18, 4)
+    price = to_decimal(nth_field(v, 14), 12, 4)
     return messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value",
-        field(fields, 1).alias("sec_code"),
+        nth_field(v, 1).alias("sec_code"),
         turnover.alias("turnover"),
         price.alias("price"),
-        _reason(F.col("value"), fields, QUOTE_MIN_FIELDS, [turnover, price]).alias("reason"),
+        _reason(v, QUOTE_MIN_FIELDS, [turnover, price]).alias("reason"),
     )
 
 
-def _valid_trades(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "ts", "account", "side", "price", "quantity",
-        trade_amount(F.col("price"), F.col("quantity")).alias("amount"),
-    )
+def _valid_trades(classified: DataFrame, dedupe: bool) -> DataFrame:
+    valid = classified.where(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", "ts", "account", "side", "price", "quantity")
+    if dedupe:
+        valid = valid.distinct()
+    return valid.withColumn("amount", trade_amount(F.col("price"), F.col("quantity")))
 
 
-def _valid_quotes(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(
+def _valid_quotes(classified: DataFrame, dedupe: bool) -> DataFrame:
+    valid = classified.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset", "ts", "sec_code", "turnover", "price"
     )
+    return valid.distinct() if dedupe else valid
 
 
-def _rejects(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+def _rejects(classified: DataFrame, dedupe: bool) -> DataFrame:
+    rejects = classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return rejects.distinct() if dedupe else rejects
 
 
 def parse_trades(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -91,26 +97,22 @@ def parse_trades(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: topic, partition, offset, ts, account, side, price, quantity,
     amount.  Account and side are verbatim; amount = price x quantity exactly.
     """
-    out = _valid_trades(classify_trades(messages))
-    return out.dropDuplicates(RECORD_KEY) if dedupe else out
+    return _valid_trades(classify_trades(messages), dedupe)
 
 
 def trade_rejects(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Trade records that fail parsing, with the first reason that applies."""
-    out = _rejects(classify_trades(messages))
-    return out.dropDuplicates(RECORD_KEY) if dedupe else out
+    return _rejects(classify_trades(messages), dedupe)
 
 
 def parse_quotes(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid quote snapshots, one per distinct record."""
-    out = _valid_quotes(classify_quotes(messages))
-    return out.dropDuplicates(RECORD_KEY) if dedupe else out
+    return _valid_quotes(classify_quotes(messages), dedupe)
 
 
 def quote_rejects(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Quote records that fail parsing, with the first reason that applies."""
-    out = _rejects(classify_quotes(messages))
-    return out.dropDuplicates(RECORD_KEY) if dedupe else out
+    return _rejects(classify_quotes(messages), dedupe)
 
 
 def ensure_no_rejects(rejects: DataFrame) -> None:
@@ -129,8 +131,8 @@ def quality_counts(classified: DataFrame) -> DataFrame:
     ``classified`` holds every raw row with its reject reason (null if valid).
     Rows are first reduced per record (map-side), then counted per partition.
     """
-    per_record = classified.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("reason").alias("reason")
+    per_record = classified.groupBy("topic", "partition", "offset", "reason").agg(
+        F.count(F.lit(1)).alias("_copies")
     )
     counts = per_record.groupBy("topic", "partition").agg(
         F.sum("_copies").alias("rows"),

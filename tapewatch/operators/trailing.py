@@ -4,7 +4,7 @@ Per trade (``trailing_buy_sell``)
     For each trade, the account's summed 'B' and 'S' amounts over
     ``[ts - H, ts]``, both ends included, the trade itself and all trades at
     the same instant counted.  Trades are first reduced to one row per
-    (account, instant); a range window then runs per (account, time block of
+    (account, instant); prefix sums then run per (account, time block of
     length H), each block also holding the previous block's rows as context.
     A busy account is therefore split by time into bounded tasks instead of one
     sorted partition, and the result is joined back to the trades on
@@ -43,27 +43,44 @@ def _side_amounts():
 
 
 def trailing_sums_by_instant(trades: DataFrame, horizon_s: int) -> DataFrame:
-    """Per (account, ts): buy and sell sums over ``[ts - H, ts]``."""
+    """Per (account, ts): buy and sell sums over ``[ts - H, ts]``, by prefix sums.
+
+    Trades are reduced to one row per (account, instant).  Time is cut into
+    blocks of length H; each instant is a data row of its own block and, as
+    context, of the next one, plus a probe row at ``ts - H`` in its own block.
+    A running sum per (account, block) gives, at a data row, everything up to
+    and including its instant, and at a probe, everything strictly before
+    ``ts - H`` (probes sort before data at equal times).  Their difference is
+    the trailing sum.  The running sum is incremental, each block is a bounded
+    task, and the final grouping reuses the window's partitioning.
+    """
     h = horizon_s * 1_000_000
     buy, sell = _side_amounts()
     instants = trades.groupBy("account", "ts").agg(F.sum(buy).alias("_b"), F.sum(sell).alias("_s"))
     us = F.unix_micros("ts")
     block = F.floor(us / F.lit(h))
-    members = instants.select("account", "ts", "_b", "_s", block.alias("_blk"), F.lit(True).alias("_own"))
-    context = instants.select("account", "ts", "_b", "_s", (block + 1).alias("_blk"), F.lit(False).alias("_own"))
-    frame = (
-        Window.partitionBy("account", "_blk").orderBy(F.unix_micros("ts")).rangeBetween(-h, 0)
+    roles = F.array(
+        F.struct(F.lit(0).alias("kind"), block.alias("blk"), us.alias("t"), F.lit(True).alias("own")),
+        F.struct(F.lit(0).alias("kind"), (block + 1).alias("blk"), us.alias("t"), F.lit(False).alias("own")),
+        F.struct(F.lit(-1).alias("kind"), block.alias("blk"), (us - F.lit(h)).alias("t"), F.lit(True).alias("own")),
     )
-    return (
-        members.unionByName(context)
-        .select(
-            "account", "ts", "_own",
-            F.sum("_b").over(frame).cast("decimal(38,8)").alias("buy"),
-            F.sum("_s").over(frame).cast("decimal(38,8)").alias("sell"),
-        )
-        .where("_own")
-        .drop("_own")
+    rows = instants.select("account", "ts", "_b", "_s", F.explode(roles).alias("_r")).select(
+        "account", "ts", F.col("_r.kind").alias("_kind"), F.col("_r.blk").alias("_blk"),
+        F.col("_r.t").alias("_t"), F.col("_r.own").alias("_own"),
+        F.when(F.col("_r.kind") == 0, F.col("_b")).otherwise(_zero()).alias("_b"),
+        F.when(F.col("_r.kind") == 0, F.col("_s")).otherwise(_zero()).alias("_s"),
     )
+    running = Window.partitionBy("account", "_blk").orderBy("_t", "_kind") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = rows.select(
+        "account", "ts", "_blk", "_kind", "_own",
+        F.sum("_b").over(running).alias("_cb"), F.sum("_s").over(running).alias("_cs"),
+    ).where("_own")
+    sign = F.when(F.col("_kind") == 0, F.lit(1)).otherwise(F.lit(-1))
+    return sums.groupBy("account", "_blk", "ts").agg(
+        F.sum(sign * F.col("_cb")).cast("decimal(38,8)").alias("buy"),
+        F.sum(sign * F.col("_cs")).cast("decimal(38,8)").alias("sell"),
+    ).drop("_blk")
 
 
 def trailing_buy_sell(trades: DataFrame, horizon_s: int) -> DataFrame:
