@@ -149,3 +149,27 @@ def test_archive_replay_keeps_each_record_once(spark, tmp_path):
     assert got == want
     segments = {r.segment for r in arch.read_manifest(spark, out).collect()}
     assert "0-9-10" in segments and "1-0-1" in segments
+
+
+def test_started_jobs_resume_from_their_checkpoint(spark, tmp_path):
+    from tapewatch.streaming import jobs
+
+    topic = str(tmp_path / "topic")
+    source = jobs.TopicSource(path=topic)
+    watched = ids(spark, ["A"])
+    trades = [trade(1, 0.2, "A", "B", 10, 10), trade(2, 0.7, "A", "B", 5, 20), trade(4, 2.0, "A", "B", 10, 10)]
+    for rows, last in ((trades[:1], False), (trades[1:], True)):
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        if last:
+            end_of_input_marker(spark).coalesce(1).write.mode("append").parquet(topic)
+        for start in (
+            lambda: jobs.start_amount_monitor(spark, source, watched, str(tmp_path / "amount"),
+                                              str(tmp_path / "ck-amount"), SlidingWindow(3, 1), Tiers(100, 200, 300),
+                                              console=False, until_caught_up=True),
+            lambda: jobs.start_archiver(spark, [source], str(tmp_path / "archive"), str(tmp_path / "ck-archive"),
+                                        "2026-03-05", until_caught_up=True),
+        ):
+            common.run_to_end(start())
+    alerts = common.read_batches(spark, str(tmp_path / "amount" / "alerts"))
+    assert sorted(int(r.amount) for r in alerts.collect()) == [100, 100, 200, 200, 300]
+    assert arch.read_archive(spark, str(tmp_path / "archive")).count() == 3
