@@ -27,11 +27,13 @@ def _lit_dec(x: Decimal) -> Column:
 
 
 def amplitude_parts(low: Column, high: Column) -> tuple[Column, Column]:
-    """Numerator and denominator of the price amplitude ``(high - low) / low``.
+    """Numerator and denominator of the price amplitude ``(high - low) / |low|``.
 
-    A zero low divides by one, so the amplitude then equals the price range.
+    A zero low divides by one, so the amplitude then equals the price range;
+    the amplitude has no direction and is never negative.
     """
-    return high - low, F.when(low == 0, F.lit(1).cast("decimal(1,0)")).otherwise(low)
+    den = F.when(low == 0, F.lit(1).cast("decimal(12,4)")).otherwise(F.abs(low))
+    return high - low, den
 
 
 def ratio_at_least(num: Column, den: Column, bound) -> Column:

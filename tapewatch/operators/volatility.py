@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import SlidingWindow, VolatilityTiers
-from ..functions.measures import ratio_at_least, ratio_below, ratio_double, ratio_tier
+from ..functions.measures import amplitude_parts, ratio_at_least, ratio_below, ratio_double, ratio_tier
 from .windows import PANE, explode_panes, to_panes
 
 MODES = ("cumulative", "overlap", "slide_count")
@@ -59,12 +59,6 @@ def sliding_quote_stats(quotes: DataFrame, window: SlidingWindow) -> DataFrame:
     return _stats_from_panes(_panes(quotes, window), window)
 
 
-def _amplitude_parts(low, high):
-    """Numerator and denominator of (high - low) / |low|, dividing by 1 when low is 0."""
-    den = F.when(low == 0, F.lit(1).cast("decimal(12,4)")).otherwise(F.abs(low))
-    return high - low, den
-
-
 def running_turnover(quotes: DataFrame, window: SlidingWindow, mode: str = "cumulative") -> DataFrame:
     """Window stats with the running total, share and amplitude, exact parts kept.
 
@@ -75,7 +69,7 @@ def running_turnover(quotes: DataFrame, window: SlidingWindow, mode: str = "cumu
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     panes = _panes(quotes, window)
     stats = _stats_from_panes(panes, window)
-    amp_num, amp_den = _amplitude_parts(F.col("low"), F.col("high"))
+    amp_num, amp_den = amplitude_parts(F.col("low"), F.col("high"))
     by_sec = Window.partitionBy("sec_code")
     if mode == "cumulative":
         # Quotes of pane q precede every window end >= (q + 1) * pane size.
