@@ -56,3 +56,8 @@ def watched_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WATCHED_SECURITIES)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A plain text file (or folder) as one row per line, in a column named ``line``."""
+    return spark.read.text(path).withColumnRenamed("value", "line")

@@ -152,3 +152,24 @@ def read_file_topic_with_name(spark: SparkSession, topic_root: str, topic: str,
     return reader.parquet(file_topic_path(topic_root, topic)).select(
         "key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp"
     )
+
+
+def publish_to_kafka(records: DataFrame, brokers: str, topic: str, keyed: bool = True,
+                     compression: str = "snappy") -> None:
+    """Publish (key, value) records to a Kafka topic with Spark's Kafka sink.
+
+    The connector must be on the classpath; it is not bundled with Spark.
+    Unkeyed publishing drops the key, leaving partition choice to the
+    producer.
+    """
+    if compression not in ("snappy", "gzip"):
+        raise ValueError("compression must be 'snappy' or 'gzip'")
+    cols = [F.col("key").cast("string").alias("key")] if keyed else []
+    (
+        records.select(*cols, F.col("value").cast("string").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("kafka.compression.type", compression)
+        .option("topic", topic)
+        .save()
+    )

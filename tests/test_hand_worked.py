@@ -191,3 +191,15 @@ def test_window_and_tier_validation():
         SlidingWindow(10, 0)
     with pytest.raises(ValueError):
         Tiers(3, 2, 1)
+
+
+def test_line_counts_on_a_text_file(spark, tmp_path):
+    from tapewatch.operators.feed import line_counts, lines_containing
+    from tapewatch.sources.tables import read_text_lines
+
+    path = tmp_path / "lines.txt"
+    path.write_text("alpha\nBeta\nab\n\nNaN here\nnan there\n")  # made-up lines for the test
+    lines = read_text_lines(spark, str(path))
+    got = {r.text: r.lines for r in line_counts(lines, ["a", "b"]).collect()}
+    assert got == {"a": 5, "b": 1}
+    assert [r.line for r in lines_containing(lines, "NaN").collect()] == ["NaN here"]
