@@ -130,7 +130,9 @@ def buy_sell_ticks(trades: DataFrame, horizon_s: int, tiers: Tiers, tick_s: int
         F.sum(buy).alias("_b"), F.sum(sell).alias("_s")
     )
     block = F.floor(F.col("_lo") / F.lit(block_ticks * max(h, t)))
-    groups = groups.repartition("account", block).where(F.col("_lo") <= F.col("_hi"))
+    # Small groups fan out to one row per tick: keep the configured parallelism.
+    parts = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = groups.repartition(parts, "account", block).where(F.col("_lo") <= F.col("_hi"))
     live = groups.select(
         "account", "_b", "_s", F.lit(1).alias("_live"),
         F.explode(F.sequence("_lo", "_hi", F.lit(t))).alias("_tick"),

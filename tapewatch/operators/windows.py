@@ -73,24 +73,46 @@ def _align_ends(lo: Column, hi: Column, window: SlidingWindow) -> tuple[Column,
 
 def explode_panes(panes: DataFrame, keys: Sequence[str], window: SlidingWindow,
                   window_aggs: Sequence[Column], block_windows: int = 4,
-                  first: Column | None = None, last: Column | None = None,
-                  prepartitioned: bool = False) -> DataFrame:
+                  first: Column | None = None, last: Column | None = None) -> DataFrame:
     """Copy each pane to its window ends and aggregate per key and window end.
 
+    Window ends are grouped into blocks of ``block_windows`` widths.  A
+    pane's ends fall in at most two blocks, so each pane row is first routed
+    to the block(s) of its ends (with its end range clipped to each), and
+    pane rows are shuffled by key and block.  Every task then holds all the
+    panes its window ends need: copies are made and reduced in place, and the
+    aggregation reuses the shuffle's partitioning instead of shuffling the
+    copies.  A busy key is spread over blocks by time.
+
     Output columns: ``keys + [window_end] + window aggregates``.
     """
     f0, l0 = _window_range(window)
     first = f0 if first is None else first
     last = l0 if last is None else last
-    if not prepartitioned:
-        block = F.floor(F.col(PANE) * F.lit(window.pane_s) / F.lit(block_windows * window.width_s))
-        panes = panes.repartition(*keys, block)
-    copied = (
-        panes.select("*", first.alias("_first"), last.alias("_last"))
-        .where(F.col("_first") <= F.col("_last"))
-        .select("*", F.explode(F.sequence("_first", "_last", F.lit(window.slide_s))).alias(END))
+    span = block_windows * window.width_s
+    ranged = panes.select("*", first.alias("_first"), last.alias("_last")).where(F.col("_first") <= F.col("_last"))
+    b0 = F.floor(F.col("_first") / F.lit(span))
+    b1 = F.floor(F.col("_last") / F.lit(span))
+    routes = F.array(
+        F.struct(F.lit(0).alias("i"), b0.alias("blk"), F.col("_first").alias("lo"),
+                 F.least(F.col("_last"), (b0 + 1) * F.lit(span) - 1).alias("hi")),
+        F.struct(F.lit(1).alias("i"), b1.alias("blk"), F.greatest(F.col("_first"), b1 * F.lit(span)).alias("lo"),
+                 F.col("_last").alias("hi")),
     )
-    return copied.groupBy(*keys, F.timestamp_seconds(F.col(END)).alias("window_end")).agg(*window_aggs)
+    routed = ranged.select("*", F.explode(routes).alias("_route")) \
+        .where((F.col("_route.i") == 0) | (b1 != b0))
+    lo, hi = _align_ends(F.col("_route.lo"), F.col("_route.hi"), window)
+    routed = routed.select(*keys, *[c for c in panes.columns if c not in keys],
+                           F.col("_route.blk").alias("_blk"), lo.alias("_lo"), hi.alias("_hi")) \
+        .where(F.col("_lo") <= F.col("_hi"))
+    # The pane rows are small but each becomes up to width/slide copies: keep the
+    # configured parallelism rather than letting the small shuffle be coalesced.
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    routed = routed.repartition(parts, *keys, "_blk")
+    copied = routed.select("*", F.explode(F.sequence("_lo", "_hi", F.lit(window.slide_s))).alias(END))
+    out = copied.groupBy(*keys, "_blk", END).agg(*window_aggs)
+    names = [c for c in out.columns if c not in (*keys, "_blk", END)]
+    return out.select(*keys, F.timestamp_seconds(F.col(END)).alias("window_end"), *names)
 
 
 def _candidate_windows(panes: DataFrame, keys: Sequence[str], window: SlidingWindow,
@@ -148,4 +170,4 @@ def sliding_sums(rows: DataFrame, keys: Sequence[str], window: SlidingWindow,
     lo = F.when(F.col("_pp"), j * w).otherwise((j + 1) * w)
     hi = F.when(F.col("_pn"), (j + 2) * w - 1).otherwise((j + 1) * w - 1)
     first, last = _align_ends(F.greatest(f0, lo), F.least(l0, hi), window)
-    return explode_panes(cands, keys, window, window_aggs, first=first, last=last, prepartitioned=True)
+    return explode_panes(cands, keys, window, window_aggs, first=first, last=last)
