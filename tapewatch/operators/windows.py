@@ -16,7 +16,9 @@ that share a block.
 When only windows whose sum reaches a floor are wanted, ``floor`` prunes
 exactly: a window of width W overlaps at most two aligned W-blocks, so its sum
 is at most the positive mass of those two blocks.  Pane rows are copied only
-to window ends whose two blocks together could reach the floor.
+to window ends whose two blocks together could reach the floor.  The bound is
+a range-framed window over pane rows (at most one per key and pane), so no
+join or second pass over the input is needed.
 """
 
 from __future__ import annotations
@@ -117,27 +119,26 @@ def explode_panes(panes: DataFrame, keys: Sequence[str], window: SlidingWindow,
 
 def _candidate_windows(panes: DataFrame, keys: Sequence[str], window: SlidingWindow,
                        positive_cols: Sequence[str], floor) -> DataFrame:
-    """Panes that can contribute to a window reaching ``floor``, with end bounds."""
+    """Panes that can contribute to a window reaching ``floor``.
+
+    Time is cut into aligned blocks of one window width.  A window overlaps at
+    most two consecutive blocks, so its sum is at most their positive mass.
+    A range frame over the block index gives each pane the positive mass of
+    its block plus the previous one (``_pp``: windows starting in the previous
+    block) and plus the next one (``_pn``: windows starting in its own block).
+    The frame runs over pane rows, at most one per key and pane.
+    """
     w = window.width_s
-    wb = F.floor(F.col(PANE) * F.lit(window.pane_s) / F.lit(w)).alias("_wb")
-    blocks = panes.groupBy(*keys, wb).agg(*[F.sum(c).alias(c) for c in positive_cols])
+    with_block = panes.withColumn("_wb", F.floor(F.col(PANE) * F.lit(window.pane_s) / F.lit(w)))
     order = Window.partitionBy(*keys).orderBy("_wb")
-    prev_ok = F.lag("_wb").over(order) == F.col("_wb") - 1
-    next_ok = F.lead("_wb").over(order) == F.col("_wb") + 1
     flo = F.lit(str(floor)).cast("decimal(38,8)")
     pair_prev = F.lit(False)
     pair_next = F.lit(False)
     for c in positive_cols:
-        prev_sum = F.when(prev_ok, F.lag(c).over(order)).otherwise(F.lit(0))
-        next_sum = F.when(next_ok, F.lead(c).over(order)).otherwise(F.lit(0))
-        pair_prev = pair_prev | (F.col(c) + prev_sum >= flo)
-        pair_next = pair_next | (F.col(c) + next_sum >= flo)
-    flags = blocks.select(
-        *keys, "_wb", F.coalesce(pair_prev, F.lit(False)).alias("_pp"),
-        F.coalesce(pair_next, F.lit(False)).alias("_pn"),
-    ).where(F.col("_pp") | F.col("_pn"))
-    with_block = panes.withColumn("_wb", F.floor(F.col(PANE) * F.lit(window.pane_s) / F.lit(w)))
-    return with_block.join(flags, on=[*keys, "_wb"], how="inner")
+        pair_prev = pair_prev | (F.sum(c).over(order.rangeBetween(-1, 0)) >= flo)
+        pair_next = pair_next | (F.sum(c).over(order.rangeBetween(0, 1)) >= flo)
+    return with_block.withColumn("_pp", pair_prev).withColumn("_pn", pair_next) \
+        .where(F.col("_pp") | F.col("_pn"))
 
 
 def sliding_aggregate(rows: DataFrame, keys: Sequence[str], window: SlidingWindow,
