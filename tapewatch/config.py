@@ -68,12 +68,12 @@ class VolatilityTiers:
     share_cap: Decimal = Decimal("0.999")
 
 
-# Settings of the deployed cluster launchers: 180 s windows sliding by 1 s.
+# Settings of the deployed cluster monitors: 180 s windows sliding by 1 s.
 DEPLOYED_WINDOW = SlidingWindow(180, 1)
-# Amount tiers of the deployed amount monitor and of the small launcher.
+# Amount tiers of the deployed amount monitor and of the small deployment.
 DEPLOYED_AMOUNT_TIERS = Tiers(50_000_000, 100_000_000, 300_000_000)
 SMALL_AMOUNT_TIERS = Tiers(5_000_000, 8_000_000, 10_000_000)
-# Volatility tiers (amplitude, then share) of the deployed and small launchers.
+# Volatility tiers (amplitude, then share) of the deployed and small deployments.
 DEPLOYED_VOLATILITY_TIERS = VolatilityTiers(
     amplitude=Tiers("0.02", "0.04", "0.06"), share=Tiers("0.001", "0.005", "0.1")
 )
@@ -87,7 +87,7 @@ DEPLOYED_TICK_S = 1
 MARKET_UTC_OFFSET_S = 8 * 3600
 # Watermark delay of the streaming monitors: longer than the feed's lateness.
 STREAM_WATERMARK = "3 hours"
-# Trading limits of the deployed launchers, in records per partition per second.
+# Rate caps of the deployed jobs, in records per partition per second.
 AMOUNT_MONITOR_RATE = 3_000
 VOLATILITY_MONITOR_RATE = 10_000
 ARCHIVER_RATE = 80_000

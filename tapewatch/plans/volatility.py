@@ -2,7 +2,7 @@
 
 The deployed monitor watches listed securities with 180 s windows sliding by
 1 s, amplitude tiers 0.02 / 0.04 / 0.06 and share tiers 0.001 / 0.005 / 0.1.
-The small launcher watches every security with amplitude tiers
+The small deployment watches every security with amplitude tiers
 0.20 / 0.21 / 0.22 and share tiers 0.05 / 0.2 / 0.4.
 """
 
@@ -58,7 +58,7 @@ def volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_alerts_all_securities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The small launcher's volatility monitor over every security."""
+    """The small deployment's volatility monitor over every security."""
     return vol.report_volatility_alerts(
         exact_volatility_alerts(inputs.quotes(spark, data_dir), DEPLOYED_WINDOW, SMALL_VOLATILITY_TIERS)
     )
