@@ -156,3 +156,19 @@ def buy_sell_ticks(trades: DataFrame, horizon_s: int, tiers: Tiers, tick_s: int
         F.when(is_live, either_side_tier(F.col("buy"), F.col("sell"), tiers))
         .otherwise(F.lit(str(tiers.t1)).cast("decimal(18,2)")).alias("threshold"),
     )
+
+
+def buy_sell_peaks(rows: DataFrame) -> DataFrame:
+    """Per account: the largest trailing buy and sell amounts and when each first occurred.
+
+    ``rows`` are buy/sell monitor rows (one per trade).  A grouped
+    aggregation with ``max_by``, so a busy account is reduced map-side.
+    """
+    first = -F.unix_micros("ts")
+    return rows.groupBy("account").agg(
+        F.max("buy").alias("peak_buy"),
+        F.max_by(F.col("ts"), F.struct(F.col("buy"), first)).alias("peak_buy_ts"),
+        F.max("sell").alias("peak_sell"),
+        F.max_by(F.col("ts"), F.struct(F.col("sell"), first)).alias("peak_sell_ts"),
+        F.count(F.lit(1)).alias("trades"),
+    )

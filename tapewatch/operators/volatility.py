@@ -158,3 +158,16 @@ def peak_quote_amplitude(exact: DataFrame) -> DataFrame:
         "sec_code", F.col("_best.amplitude").alias("peak_amplitude"),
         F.col("_best.window_end").alias("peak_window_end"),
     )
+
+
+def volatility_tier_summary(alerts: DataFrame) -> DataFrame:
+    """Daily alert windows and distinct securities per (share tier, amplitude tier).
+
+    ``alerts`` are volatility alert rows; the date is the market date (UTC+8)
+    of the window end.
+    """
+    from ..functions.text import market_date
+
+    return alerts.groupBy(market_date(F.col("window_end")).alias("trade_date"), "share_threshold",
+                          "amplitude_threshold").agg(
+        F.count(F.lit(1)).alias("alert_windows"), F.count_distinct("sec_code").alias("securities"))

@@ -35,3 +35,8 @@ def buy_sell_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per second and watched account: trailing sums, falling to a final zero row."""
     return trailing.buy_sell_ticks(inputs.watched_trades(spark, data_dir), DEPLOYED_HORIZON_S,
                                    DEPLOYED_AMOUNT_TIERS, DEPLOYED_TICK_S)
+
+
+def buy_sell_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per watched account, the largest trailing buy and sell amounts: for tier calibration."""
+    return trailing.buy_sell_peaks(buy_sell_monitor(spark, data_dir))

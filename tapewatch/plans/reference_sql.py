@@ -447,3 +447,14 @@ SELECT CASE WHEN starts_with(file_name, 'xfer_') THEN 'trade_transfer' ELSE 'quo
        line AS value, '2026-03-09' AS trad_date
 FROM feed_lines
 WHERE NOT regexp_full_match(line, '\\s*') AND (starts_with(file_name, 'xfer_') OR starts_with(file_name, 'snap_'))"""
+
+
+VOLATILITY_TIER_SUMMARY_SQL = f"""WITH alerts AS ({VOLATILITY_ALERTS_ALL_SECURITIES_SQL})
+SELECT CAST(window_end + INTERVAL 8 HOUR AS DATE) AS trade_date, share_threshold, amplitude_threshold,
+       count(*) AS alert_windows, count(DISTINCT sec_code) AS securities
+FROM alerts GROUP BY ALL"""
+
+BUY_SELL_PEAKS_SQL = f"""WITH monitor AS ({BUY_SELL_MONITOR_SQL})
+SELECT account, max(buy) AS peak_buy, arg_min(ts, (-buy, ts)) AS peak_buy_ts,
+       max(sell) AS peak_sell, arg_min(ts, (-sell, ts)) AS peak_sell_ts, count(*) AS trades
+FROM monitor GROUP BY account"""

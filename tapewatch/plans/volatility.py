@@ -81,3 +81,9 @@ def volatility_alerts_slide_count(spark: SparkSession, data_dir: str) -> DataFra
 def peak_quote_amplitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per security, the largest 180 s price amplitude and when it first occurred."""
     return vol.peak_quote_amplitude(vol.running_turnover(inputs.quotes(spark, data_dir), DEPLOYED_WINDOW))
+
+
+def volatility_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volatility alert windows and alerted securities per tier pair, all securities."""
+    alerts = exact_volatility_alerts(inputs.quotes(spark, data_dir), DEPLOYED_WINDOW, SMALL_VOLATILITY_TIERS)
+    return vol.volatility_tier_summary(alerts)
