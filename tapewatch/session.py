@@ -58,32 +58,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the work root."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
-
-    Jobs that run Python on executors (the stateful streaming processors)
-    need the package there; an installed package is used as is, otherwise a
-    zip of it is added with ``addPyFile``.
-    """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="tapewatch-pkg-")
-    path = os.path.join(folder, "tapewatch.zip")
-    with zipfile.ZipFile(path, "w") as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(path)
-    _SHIPPED.add(app)
