@@ -50,7 +50,6 @@ def spark_rows(df):
 
 
 def duck_rows(con, sql, columns):
-    rel = con.sql(sql)
     cols = ", ".join(f'"{c}"' for c in columns)
     return _rows(con.sql(f"SELECT {cols} FROM ({sql})").fetchall())
 
