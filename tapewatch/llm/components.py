@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm.tables import stored
 
+#: Edges that one task can join by union-find.
+TASK_EDGES = 1 << 19
+
 
 class UnionFind:
     """Disjoint sets whose root is their least member."""
@@ -49,10 +52,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an edge (a, b); component is the least node connected.
 
-    Each partition first contracts its edges by union-find.  Then every node's
-    larger neighbours, and after them its smaller ones, are linked to the least
-    neighbour until nothing changes.  All steps are joins and minima, so no
-    component is ever held in one task.  Edges with a null end are left out.
+    Each partition contracts its edges by union-find.  While the rest is too
+    much for one task, every node's larger neighbours, and after them its
+    smaller ones, are linked to the least neighbour, until nothing changes.
+    These steps are joins and minima, so no task ever holds a whole component
+    of a large graph.  Edges with a null end are left out.
     """
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
         .where("a <> b and a is not null and b is not null")
@@ -60,7 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        if state[0] <= TASK_EDGES:
+            links = stored(links.repartition(1).mapInArrow(_contract, links.schema), "component-edges")
+            break
+        if state == before:
             break
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

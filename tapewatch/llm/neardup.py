@@ -14,6 +14,9 @@ are linked; a group is what can be reached over links.
    metric, so this settles most pairs; the sets it leaves open are compared in
    blocks of bounded size.  Only links are kept that join two groups.
 4. Union-find and star contraction turn links into groups.
+
+Joins of tables that grow with the corpus are merge joins at every size, so the
+plan of a small run is that of a large one.
 """
 
 from __future__ import annotations
@@ -44,10 +47,9 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[first[i]: first[i + 1]])
 
 
-def _fingerprint(elements: np.ndarray) -> bytes:
-    """128 bits that tell sets apart."""
-    return np.array([elements.sum(dtype=np.uint64), mix(elements ^ np.uint64(len(elements))).sum(dtype=np.uint64)],
-                    np.uint64).tobytes()
+def _fingerprint(elements: np.ndarray) -> int:
+    """64 bits that tell sets apart as well as their shingle hashes do."""
+    return int(mix(elements ^ np.uint64(len(elements))).sum(dtype=np.uint64).view(np.int64))
 
 
 def _describe(words: int):
@@ -62,7 +64,7 @@ def _describe(words: int):
             hashes = bands(np.array(signatures, np.uint64).reshape(-1, PLACES), BAND_ROWS).view(np.int64)
             ends = np.cumsum([0] + [PLACES // BAND_ROWS * (n > 0) for n in sizes]).astype(np.int32)
             yield pa.record_batch([batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()),
-                                   pa.array(prints, pa.binary()), pa.ListArray.from_arrays(ends, hashes.reshape(-1))],
+                                   pa.array(prints, pa.int64()), pa.ListArray.from_arrays(ends, hashes.reshape(-1))],
                                   names=["doc_id", "row_key", "n_shingles", "node", "bands"])
     return work
 
@@ -114,23 +116,25 @@ def _links(percent: int):
                 for k in np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes - shared)):
                     groups.union(nodes[i], nodes[k])
             if groups.parent:
-                yield pa.record_batch([pa.array(list(groups.parent), pa.binary()),
-                                       pa.array([groups.find(x) for x in groups.parent], pa.binary())],
+                yield pa.record_batch([pa.array(list(groups.parent), pa.int64()),
+                                       pa.array([groups.find(x) for x in groups.parent], pa.int64())],
                                       names=["a", "b"])
     return work
 
 
 def _candidate_families(described: DataFrame) -> DataFrame:
     """(node, row_key, family, blocks, hub): sets that hang together over shared bands."""
-    nodes = described.where("node is not null").groupBy("node") \
-        .agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    banded = stored(nodes.select("node", "row_key", "n", F.explode("bands").alias("band")), "band-rows")
+    # Equal sets have equal bands, so only different sets make a band shared.
+    banded = described.where("node is not null").select("node", F.explode("bands").alias("band")).distinct()
+    banded = stored(banded, "band-rows")
     shared = banded.groupBy("band").agg(F.count("*").alias("sharing"), F.min("node").alias("least")).where("sharing > 1")
-    tied = stored(banded.join(shared, "band").groupBy("node", "row_key", "n", "least")
+    tied = stored(banded.join(shared.hint("merge"), "band").groupBy("node", "least")
                   .agg(F.sum("sharing").alias("sharing")), "band-ties")
     families = connected_components(tied.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    members = tied.groupBy("node", "row_key", "n").agg(F.sum("sharing").alias("sharing")) \
-        .join(families.withColumnRenamed("component", "family"), "node")
+    rows = described.where("node is not null").groupBy("node") \
+        .agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
+    members = tied.groupBy("node").agg(F.sum("sharing").alias("sharing")) \
+        .join(families.withColumnRenamed("component", "family"), "node").join(rows, "node")
     # The set that shares most bands with most others lies at the centre of its family.
     hubs = members.groupBy("family").agg(
         F.max(F.struct("sharing", "node"))["node"].alias("hub"),
@@ -140,18 +144,17 @@ def _candidate_families(described: DataFrame) -> DataFrame:
 
 def _verified_links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between different sets whose similarity, on the full sets, reaches the threshold."""
-    chosen = texts.join(families, "row_key").select("text", "node", "family")
-    sets = stored(chosen.mapInArrow(_shingle_sets(words), "node binary, family binary, elements binary")
+    chosen = texts.join(families.hint("merge"), "row_key").select("text", "node", "family")
+    sets = stored(chosen.mapInArrow(_shingle_sets(words), "node long, family long, elements binary")
                   .dropDuplicates(["node"]), "shingle-sets")
     sizes = families.select("family", "hub", "blocks").distinct()
     sets = sets.join(sizes, "family")
-    block = "block long, probe boolean, node binary, elements binary"
     small = sets.where("blocks = 1").select(F.xxhash64("family").alias("block"), F.lit(True).alias("probe"),
                                             "node", "elements")
 
     central = sets.where("blocks > 1 and node = hub").select("family", F.col("elements").alias("central"))
     measured = stored(sets.where("blocks > 1").join(central, "family").mapInArrow(
-        _distances, "node binary, family binary, elements binary, hub binary, blocks int, distance double"),
+        _distances, "node long, family long, elements binary, hub long, blocks int, distance double"),
         "hub-distances")
     apart = 1 - percent / 100
     near = F.col("distance") <= apart + 1e-12
@@ -167,9 +170,8 @@ def _verified_links(texts: DataFrame, families: DataFrame, words: int, percent:
     large = pool.unionByName(probes).select(F.xxhash64("family", "pool_part", "probe_part").alias("block"),
                                             "probe", "node", "elements")
 
-    blocks = small.unionByName(large).repartition("block").sortWithinPartitions("block").select(
-        *[c.split()[0] for c in block.split(", ")])
-    return blocks.mapInArrow(_links(percent), "a binary, b binary").unionByName(to_hub)
+    blocks = small.unionByName(large).repartition("block").sortWithinPartitions("block")
+    return blocks.mapInArrow(_links(percent), "a long, b long").unionByName(to_hub)
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -187,7 +189,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     nothing is linked, component_id is the row's own doc_id.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"), "text")
-    described = stored(texts.mapInArrow(_describe(words), "doc_id {}, row_key long, n_shingles long, node binary, "
+    described = stored(texts.mapInArrow(_describe(words), "doc_id {}, row_key long, n_shingles long, node long, "
                                         "bands array<long>".format(texts.schema["doc_id"].dataType.simpleString())),
                        "signatures")
     families = stored(_candidate_families(described), "families")
@@ -197,6 +199,6 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))
     known = members.join(least, "component").select("node", "component_id")
-    out = described.select("doc_id", "n_shingles", "node").join(known, "node", "left")
+    out = described.select("doc_id", "n_shingles", "node").join(known.hint("merge"), "node", "left")
     component = F.coalesce("component_id", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
