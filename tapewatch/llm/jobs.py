@@ -8,14 +8,47 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapewatch.llm import neardup, overlap, tokens
+from tapewatch.llm import mixing, neardup, overlap, pii, tokens, toxicity
+from tapewatch.llm.tables import remainder
+
+#: Shares of tokens in the training mix: good documents by language, and what is labelled as poor.
+DOMAIN_TARGETS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.13, "poor": 0.03}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def labelled_domains(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """(doc_id, domain) of labelled documents: the language of good ones, else ``poor``."""
+    languages = documents.select("doc_id", "lang").where(F.col("lang").isin(list(DOMAIN_TARGETS)))
+    return table(spark, data_dir, "labels").join(languages, "doc_id") \
+        .select("doc_id", F.when(F.col("quality") > 0, F.col("lang")).otherwise("poor").alias("domain"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    return pii.personal_data_report(table(spark, data_dir, "documents"))
+
+
+def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that languages and poor text reach their target shares."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    rates = mixing.mixing_rates(documents, labelled_domains(spark, documents, data_dir), DOMAIN_TARGETS)
+    return rates.select("doc_id", "tokens", "domains", "rate")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    documents, held_out = table(spark, data_dir, "documents").select("doc_id", "text"), remainder("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(documents, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds a context of 1024 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

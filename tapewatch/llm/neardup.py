@@ -63,9 +63,9 @@ def _describe(words: int):
                     signatures.append(signature(elements, PLACES))
             hashes = bands(np.array(signatures, np.uint64).reshape(-1, PLACES), BAND_ROWS).view(np.int64)
             ends = np.cumsum([0] + [PLACES // BAND_ROWS * (n > 0) for n in sizes]).astype(np.int32)
-            yield pa.record_batch([batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()),
+            yield pa.record_batch([batch["doc_id"], batch["row_key"], batch["text_hash"], pa.array(sizes, pa.int64()),
                                    pa.array(prints, pa.int64()), pa.ListArray.from_arrays(ends, hashes.reshape(-1))],
-                                  names=["doc_id", "row_key", "n_shingles", "node", "bands"])
+                                  names=["doc_id", "row_key", "text_hash", "n_shingles", "node", "bands"])
     return work
 
 
@@ -183,13 +183,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     has none and is linked with nothing.
 
     Returns a row for each document row: doc_id, n_shingles, component_id (the
-    least doc_id of the group) and kept (doc_id = component_id).  Rows that
+    least doc_id of the group), kept (doc_id = component_id) and text_hash.  Rows that
     repeat a doc_id are separate documents.  Where doc_id is null, kept is null
     and component_id is the least doc_id of the group, if there is one; where
     nothing is linked, component_id is the row's own doc_id.
     """
-    texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"), "text")
-    described = stored(texts.mapInArrow(_describe(words), "doc_id {}, row_key long, n_shingles long, node long, "
+    texts = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"),
+                             F.xxhash64("text").alias("text_hash"), "text")
+    described = stored(texts.mapInArrow(_describe(words), "doc_id {}, row_key long, text_hash long, n_shingles long, node long, "
                                         "bands array<long>".format(texts.schema["doc_id"].dataType.simpleString())),
                        "signatures")
     families = stored(_candidate_families(described), "families")
@@ -199,6 +200,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))
     known = members.join(least, "component").select("node", "component_id")
-    out = described.select("doc_id", "n_shingles", "node").join(known.hint("merge"), "node", "left")
+    out = described.select("doc_id", "text_hash", "n_shingles", "node").join(known.hint("merge"), "node", "left")
     component = F.coalesce("component_id", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"),
+                      "text_hash")

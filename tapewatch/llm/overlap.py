@@ -102,8 +102,8 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["item_id", "words"])
 
 
-def _matches(index) -> callable:
-    """n_words and the longest matches of each document; further columns pass through."""
+def _matches(index, keep: list[str]) -> callable:
+    """The kept columns of each document, its number of words and its longest matches."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bench = index.value
         names = pa.array(bench.ids, pa.string())
@@ -115,46 +115,52 @@ def _matches(index) -> callable:
                 matches = pa.StructArray.from_arrays(
                     [names.take(pa.array(item)), *(pa.array(x, pa.int32()) for x in (start, item_start, length))],
                     names=["item_id", "start", "item_start", "length"])
-                rest = [batch[c][lo:hi] for c in ("doc_id", "text_hash")]
+                rest = [batch[c][lo:hi] for c in keep]
                 yield pa.record_batch([*rest, pa.array(np.diff(first), pa.int64()), pa.ListArray.from_arrays(ends, matches)],
-                                      names=["doc_id", "text_hash", "n_words", "matches"])
+                                      names=[*keep, "_words", "_matches"])
     return work
 
 
-def verbatim_matches(documents: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
-    """(doc_id, text_hash, n_words, matches) of every document row.
+def with_matches(documents: DataFrame, benchmark: DataFrame, words: int = 10, keep: list[str] | None = None) -> DataFrame:
+    """Columns of documents (all, or those of ``keep``), _words and _matches of every document row.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z
-    lower-cased.  matches holds the longest verbatim matches of at least
-    ``words`` words: item_id, first word in the document, first word in the item
-    and number of words.  A shorter item matches only as a whole; an item or
-    document without words (or with a null text) matches nothing.  The benchmark
-    goes to the executors in blocks of bounded size, one pass over the documents
-    for each.
+    lower-cased; _words is their number.  _matches holds the longest verbatim
+    matches of at least ``words`` words: item_id, first word in the document,
+    first word in the item and number of words.  A shorter item matches only as
+    a whole; an item or document without words (or with a null text) matches
+    nothing, and a null item_id counts as an empty one.  The benchmark goes to
+    the executors in blocks of bounded size, one pass over the documents for each.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct() \
         .mapInArrow(_item_words, "item_id string, words binary").where("length(words) > 0")
     total = items.agg(F.sum(F.length("words"))).first()[0] or 0
     blocks = total // (8 * BLOCK_WORDS) + 1
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    kind = texts.schema["doc_id"].dataType.simpleString()
+    keep = documents.columns if keep is None else keep
+    row = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")] if blocks > 1 else []
+    texts = documents.select("*", *row)
+    keep = keep + ["_id", "_hash"] * (blocks > 1)
     out = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(BenchmarkIndex(sorted(map(tuple, part)), words))
-        found = texts.mapInArrow(_matches(index), f"doc_id {kind}, text_hash long, n_words long, matches {MATCHES}")
+        kept = keep if out is None else ["_id", "_hash"]
+        schema = texts.select(*[F.col(f"`{c}`") for c in kept], F.lit(0).cast("long").alias("_words"),
+                              F.array().cast(MATCHES).alias("_matches")).schema
+        found = texts.mapInArrow(_matches(index, kept), schema)
         if out is None:
             out = found
             continue
-        more = found.where("size(matches) > 0").dropDuplicates(["doc_id", "text_hash"]) \
-            .select(F.col("doc_id").alias("d"), F.col("text_hash").alias("t"), F.col("matches").alias("more"))
-        out = out.join(more, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("t")), "left") \
-            .withColumn("matches", F.concat("matches", F.coalesce("more", F.array().cast(MATCHES)))).drop("d", "t", "more")
-    return out
+        more = found.where("size(_matches) > 0").dropDuplicates(["_id", "_hash"]) \
+            .select(F.col("_id").alias("_id2"), F.col("_hash").alias("_hash2"), F.col("_matches").alias("_more"))
+        out = out.join(more, F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_hash") == F.col("_hash2")), "left") \
+            .withColumn("_matches", F.concat("_matches", F.coalesce("_more", F.array().cast(MATCHES)))) \
+            .drop("_id2", "_hash2", "_more")
+    return out.drop("_id", "_hash")
 
 
-_HIT_WORDS = """aggregate(array_sort(transform(matches, m -> struct(m.start as a, m.start + m.length as b))),
+_HIT_WORDS = """aggregate(array_sort(transform(_matches, m -> struct(m.start as a, m.start + m.length as b))),
     named_struct('hit', 0L, 'upto', 0),
     (s, m) -> named_struct('hit', s.hit + greatest(0, m.b - greatest(m.a, s.upto)), 'upto', greatest(s.upto, m.b)),
     s -> s.hit)"""
@@ -166,7 +172,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, words: int = 10) -
     Returns doc_id, n_words, n_hit (words inside a match), n_items, items_sha256
     (of the item_ids, sorted as strings and joined by commas) and contaminated.
     """
-    items = F.array_sort(F.array_distinct(F.col("matches.item_id")))
-    return verbatim_matches(documents, benchmark, words).withColumn("items", items).withColumn("n_hit", F.expr(_HIT_WORDS)) \
+    items = F.array_sort(F.array_distinct(F.col("_matches.item_id")))
+    found = with_matches(documents.select("doc_id", "text"), benchmark, words, ["doc_id"])
+    return found.withColumnRenamed("_words", "n_words").withColumn("items", items).withColumn("n_hit", F.expr(_HIT_WORDS)) \
         .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                 F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

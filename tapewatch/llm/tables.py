@@ -28,20 +28,22 @@ def remainder(key: str, modulus: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % modulus
 
 
-def sampled_rows(df: DataFrame, label: str, key: str, per_label: int) -> list:
-    """About per_label rows of each label, picked by a hash of their key, in a fixed order.
+def labelled_texts(documents: DataFrame, labels: DataFrame, per_label: int) -> list[tuple[str, object]]:
+    """(text, label) of about per_label documents of each label, in a fixed order and each text once.
 
-    Rows without label or key are left out.  The expected number of rows is
-    bounded by per_label times the number of labels, whatever the table's size.
+    labels has doc_id and label.  Documents are picked by a hash of their id, so
+    the number of rows is bounded by per_label times the number of labels,
+    whatever the size of the tables.  Rows without id, label or text are left out.
     """
-    known = df.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-    counts = known.groupBy(label).count().collect()
+    known = labels.select("doc_id", "label").where("doc_id is not null and label is not null")
+    counts = known.groupBy("label").count().collect()
     if not counts:
         return []
     share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, per_label / r[1]))])
-    drawn = (F.xxhash64(F.lit(17), F.col(key)) % (1 << 20)) / (1 << 20)
-    rows = known.where(F.abs(drawn) < share[F.col(label)]).collect()
-    return sorted(rows, key=lambda r: (str(r[label]), r[key], tuple(map(str, r))))
+    drawn = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    picked = known.where(drawn < share[F.col("label")]).distinct()
+    found = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id").collect()
+    return sorted({r["text"]: r["label"] for r in sorted(found, key=lambda r: (r["text"], str(r["label"])))}.items())
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
