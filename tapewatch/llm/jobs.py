@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.llm import mixing, neardup, overlap, pii, tokens, toxicity
+from tapewatch.llm import fluency, language, mixing, nearest, neardup, overlap, pages, pii, tokens, toxicity
 from tapewatch.llm.tables import remainder
 
 #: Shares of tokens in the training mix: good documents by language, and what is labelled as poor.
@@ -49,10 +49,38 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    documents, held_out = table(spark, data_dir, "documents"), remainder("doc_id", 3) == 1
+    model = language.fit_languages(documents, documents.select("doc_id", "lang").where(~held_out))
+    return language.document_languages(documents, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def byte_level_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds a context of 1024 tokens."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return tokens.token_counts(table(spark, data_dir, "documents"), vocabulary)
+    return tokens.token_counts(table(spark, data_dir, "documents"), byte_level_vocabulary())
+
+
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, by models of nine tenths of them."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 10 = 0"
+    return fluency.document_fluency(table(spark, data_dir, "documents"), held_out, byte_level_vocabulary())
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return nearest.nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"), 20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(table(spark, data_dir, "pages"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,21 +92,26 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hashed_words(column: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(first, hashes): row i has the word hashes ``hashes[first[i]:first[i + 1]]``."""
-    at, data = string_buffers(column)
-    found, begins, lo = [], [], 0
+    return located_words(*string_buffers(column), separators)[:2]
+
+
+def located_words(at: np.ndarray, data: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, ...]:
+    """first and hashes as ``hashed_words`` gives them, and the byte offsets where words start and end."""
+    found, begins, stops, lo = [], [], [], 0
     while lo < len(data):
         hi = min(lo + PIECE_BYTES, len(data))
         if hi < len(data):
             hi = _cut(data, at, lo, hi, separators)
         first, last = np.searchsorted(at, [lo, hi])
-        starts, _, hashes = _hash_piece(data[lo:hi], at[first:last] - lo, separators)
+        starts, ends, hashes = _hash_piece(data[lo:hi], at[first:last] - lo, separators)
         found.append(hashes)
         begins.append(starts + lo)
+        stops.append(ends + lo)
         lo = hi
     if not found:
-        return np.zeros(len(at), np.int64), np.zeros(0, np.uint64)
+        return np.zeros(len(at), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     begin = np.concatenate(begins)
-    return np.searchsorted(begin, at), np.concatenate(found)
+    return np.searchsorted(begin, at), np.concatenate(found), begin, np.concatenate(stops)
 
 
 def _cut(data: np.ndarray, at: np.ndarray, lo: int, hi: int, separators: np.ndarray) -> int:
