@@ -3,16 +3,18 @@
 Each token is predicted from a window of the tokens before it: the last one
 asks, and all of them answer in proportion to how well they match and how far
 back they are.  Windows overlap, so every token is scored once, with its full
-context, and positions before a document's start are masked.  Frequent tokens
-have a probability of their own; the others share one, divided by frequency.
+context, and positions before a document's start are masked.  The answer names a
+group of tokens that follow similar ones, and then a token of the group.  Rare
+tokens share one place, divided by frequency.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Width of the vectors, tokens in a window, ids with vectors of their own, ids with probabilities of their own.
-WIDTH, WINDOW, INPUTS, OUTPUTS = 16, 8, 2048, 128
+#: Width of the vectors, tokens in a window, ids with vectors of their own, groups of tokens and tokens in a group.
+WIDTH, WINDOW, INPUTS, GROUPS, MEMBERS = 16, 6, 2048, 32, 32
+OUTPUTS = GROUPS * MEMBERS
 #: Tokens scored at a time.
 CHUNK = 1 << 14
 
@@ -20,7 +22,7 @@ CHUNK = 1 << 14
 class AttentionModel:
     """Probabilities of token streams in which ``end`` closes every document."""
 
-    def __init__(self, tokens: np.ndarray, size: int, end: int, steps: int = 220, batch: int = 6000,
+    def __init__(self, tokens: np.ndarray, size: int, end: int, steps: int = 250, batch: int = 8000,
                  rate: float = 0.03, seed: int = 7) -> None:
         """tokens: a stream to learn from, size: number of token ids."""
         rng = np.random.default_rng(seed)
@@ -31,18 +33,65 @@ class AttentionModel:
         self.input[order[: INPUTS - 1]] = np.arange(min(size, INPUTS - 1))
         self.output = np.full(size, OUTPUTS - 1)
         self.output[order[: OUTPUTS - 1]] = np.arange(min(size, OUTPUTS - 1))
-        rare = self.output == OUTPUTS - 1
+        self.output = self._grouped(tokens)[self.output]
+        rare = self.output == self.output[order[-1]]
         self.inner = np.where(rare, np.log10(counts / max(counts[rare].sum(), 1e-9)), 0.0)
         # Vectors with which an id asks, is asked, answers, and speaks for itself; then the output layer.
         self.p = {n: rng.normal(0, 0.1, (INPUTS, WIDTH)).astype(np.float32) for n in ("ask", "key", "answer", "own")}
         self.p["back"] = np.zeros(WINDOW, np.float32)
-        self.p["out"] = rng.normal(0, 0.1, (WIDTH, OUTPUTS)).astype(np.float32)
-        share = np.bincount(self.output, counts, OUTPUTS)
-        self.p["bias"] = np.log(np.maximum(share, 1e-9) / share.sum()).astype(np.float32)
+        share = np.maximum(np.bincount(self.output, counts, OUTPUTS), 1e-6).reshape(GROUPS, MEMBERS)
+        self.p["group"] = rng.normal(0, 0.1, (WIDTH, GROUPS)).astype(np.float32)
+        self.p["group_bias"] = np.log(share.sum(axis=1) / share.sum()).astype(np.float32)
+        self.p["member"] = rng.normal(0, 0.1, (GROUPS, WIDTH, MEMBERS)).astype(np.float32)
+        self.p["member_bias"] = np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)
         self._train(tokens, steps, min(batch, len(tokens)), rate, rng)
 
+    def _grouped(self, tokens: np.ndarray) -> np.ndarray:
+        """A new order of the outputs, in which those that follow similar tokens are close."""
+        wanted = self.output[tokens]
+        follows = np.zeros((OUTPUTS, OUTPUTS))
+        np.add.at(follows, (wanted[1:], wanted[:-1]), 1)
+        follows = np.sqrt(follows / np.maximum(1, follows.sum(axis=1, keepdims=True)))
+        _, vectors = np.linalg.eigh(follows @ follows.T)
+        place = np.empty(OUTPUTS, np.int64)
+        place[np.argsort(vectors[:, -2], kind="stable")] = np.arange(OUTPUTS)
+        return place
+
+    def _choose(self, state: np.ndarray, wanted: np.ndarray, learn: bool = False):
+        """Log-probability of each wanted output, and if asked for the slopes of the mean loss."""
+        group, member = np.divmod(wanted, MEMBERS)
+        logits = state @ self.p["group"] + self.p["group_bias"]
+        share = np.exp(logits - logits.max(axis=1, keepdims=True))
+        share /= share.sum(axis=1, keepdims=True)
+        rows = np.arange(len(state))
+        out = np.log(share[rows, group] + 1e-30)
+        slopes = {}
+        if learn:
+            share[rows, group] -= 1
+            share /= len(state)
+            slopes = {"group": state.T @ share, "group_bias": share.sum(axis=0), "state": share @ self.p["group"].T,
+                      "member": np.zeros_like(self.p["member"]), "member_bias": np.zeros_like(self.p["member_bias"])}
+        order = np.argsort(group, kind="stable")
+        edges = np.searchsorted(group[order], np.arange(GROUPS + 1))
+        for g in range(GROUPS):
+            at = order[edges[g]: edges[g + 1]]
+            if not len(at):
+                continue
+            mine = state[at]
+            logits = mine @ self.p["member"][g] + self.p["member_bias"][g]
+            share = np.exp(logits - logits.max(axis=1, keepdims=True))
+            share /= share.sum(axis=1, keepdims=True)
+            rows = np.arange(len(at))
+            out[at] += np.log(share[rows, member[at]] + 1e-30)
+            if learn:
+                share[rows, member[at]] -= 1
+                share /= len(state)
+                slopes["member"][g], slopes["member_bias"][g] = mine.T @ share, share.sum(axis=0)
+                slopes["state"][at] += share @ self.p["member"][g].T
+        return out, slopes
+
     def _forward(self, seen: np.ndarray, age: np.ndarray):
-        """For all positions but the first WINDOW - 1: attention, state and log-probabilities of the next token."""
+        """For all positions but the first WINDOW - 1: attention and the state that names the next token."""
         p, n = self.p, len(seen) - WINDOW + 1
         ask, key, answer = p["ask"][seen[WINDOW - 1:]], p["key"][seen], p["answer"][seen]
         scores = np.empty((WINDOW, n), np.float32)
@@ -58,9 +107,7 @@ class AttentionModel:
         for back in range(WINDOW):
             at = WINDOW - 1 - back
             state = state + weight[back][:, None] * answer[at: at + n]
-        logits = state @ p["out"] + p["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        return ask, key, answer, weight, state, logits
+        return ask, key, answer, weight, state
 
     def _context(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Input ids before each token, after WINDOW - 1 of padding, and each token's place in its document."""
@@ -78,12 +125,9 @@ class AttentionModel:
         for step in range(1, steps + 1):
             at = int(rng.integers(len(tokens) - batch + 1))
             ids = seen[at: at + batch + WINDOW - 1]
-            ask, key, answer, weight, state, logits = self._forward(ids, age[at: at + batch])
-            error = np.exp(logits)
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(batch), wanted[at: at + batch]] -= 1
-            error /= batch
-            d_state = error @ self.p["out"].T
+            ask, key, answer, weight, state = self._forward(ids, age[at: at + batch])
+            _, slopes = self._choose(state, wanted[at: at + batch], learn=True)
+            d_state = slopes.pop("state")
             d_answer, d_key, d_ask = np.zeros_like(answer), np.zeros_like(key), np.zeros_like(ask)
             d_weight = np.empty_like(weight)
             for back in range(WINDOW):
@@ -96,7 +140,7 @@ class AttentionModel:
                 pull = d_score[back][:, None] / np.float32(WIDTH ** 0.5)
                 d_ask += pull * key[part]
                 d_key[part] += pull * ask
-            slopes = {"out": state.T @ error, "bias": error.sum(axis=0), "back": d_score.sum(axis=1)}
+            slopes["back"] = d_score.sum(axis=1)
             for name, rows, values in (("ask", ids[WINDOW - 1:], d_ask), ("own", ids[WINDOW - 1:], d_state),
                                        ("key", ids, d_key), ("answer", ids, d_answer)):
                 slopes[name] = np.zeros_like(self.p[name])
@@ -117,7 +161,6 @@ class AttentionModel:
         wanted = self.output[tokens]
         for lo in range(0, len(tokens), CHUNK):
             hi = min(lo + CHUNK, len(tokens))
-            logits = self._forward(seen[lo: hi + WINDOW - 1], age[lo:hi])[-1]
-            own = logits[np.arange(hi - lo), wanted[lo:hi]]
-            out[lo:hi] = (own - np.log(np.exp(logits).sum(axis=1))) / np.log(10)
+            state = self._forward(seen[lo: hi + WINDOW - 1], age[lo:hi])[-1]
+            out[lo:hi] = self._choose(state, wanted[lo:hi])[0] / np.log(10)
         return out + self.inner[tokens]
