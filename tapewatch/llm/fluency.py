@@ -21,7 +21,7 @@ from tapewatch.llm.tables import labelled_texts, stored
 from tapewatch.llm.words import BLANK_SEPARATED, hashed_words, located_words, row_slices, string_buffers
 
 #: Bytes of text in a block, documents sampled to train the attention model, and words whose ids a worker keeps.
-BLOCK_BYTES, TRAINING_ROWS, KEPT_WORDS = 24 << 20, 500, 600_000
+BLOCK_BYTES, TRAINING_ROWS, KEPT_WORDS = 12 << 20, 500, 300_000
 #: Stands for the end of a document among word hashes.
 END = np.uint64(1)
 
@@ -144,7 +144,7 @@ def _scores(model, vocabulary, key: int):
         pieces = _shared_pieces(key, vocabulary)
         column = texts["text"].combine_chunks()
         last = len(words) - 1
-        for lo, hi in row_slices(column, 1 << 21):
+        for lo, hi in row_slices(column, 1 << 20):
             at, data = string_buffers(column[lo:hi])
             first, hashes = located_words(at, data, BLANK_SEPARATED)[:2]
             hashes = np.insert(hashes, first[1:], END)
