@@ -36,20 +36,44 @@ def amplitude_parts(low: Column, high: Column) -> tuple[Column, Column]:
     return high - low, den
 
 
+def _scaled(num: Column, den: Column, bound) -> tuple[Column, Column]:
+    """``num`` and ``bound * den``, both times a power of ten that makes the bound whole.
+
+    A product with a whole number needs no further decimal places, of which a
+    wide decimal has none to spare.
+    """
+    bound = Decimal(bound)
+    scale = max(-bound.as_tuple().exponent, 0)
+    return num * _lit_dec(Decimal(10**scale)), den * _lit_dec(Decimal(int(bound.scaleb(scale))))
+
+
 def ratio_at_least(num: Column, den: Column, bound) -> Column:
     """Exact ``num / den >= bound``; false when ``den`` is 0 or null."""
-    b = _lit_dec(bound)
-    return F.coalesce(
-        F.when(den > 0, num >= b * den).when(den < 0, num <= b * den), F.lit(False)
-    )
+    left, right = _scaled(num, den, bound)
+    return F.coalesce(F.when(den > 0, left >= right).when(den < 0, left <= right), F.lit(False))
 
 
 def ratio_below(num: Column, den: Column, bound) -> Column:
     """Exact ``num / den < bound``; false when ``den`` is 0 or null."""
-    b = _lit_dec(bound)
-    return F.coalesce(
-        F.when(den > 0, num < b * den).when(den < 0, num > b * den), F.lit(False)
-    )
+    left, right = _scaled(num, den, bound)
+    return F.coalesce(F.when(den > 0, left < right).when(den < 0, left > right), F.lit(False))
+
+
+def ratio_order(num: Column, den: Column) -> Column:
+    """A sort key for ratios of nonnegative decimals with 4 places: the quotient's first 24 decimals.
+
+    Two different ratios of numbers below 10^8 differ by more than 10^-24.
+    """
+    whole = lambda x: (x * 10000).cast("decimal(14,0)")
+    step = F.lit(10**12).cast("decimal(13,0)")
+    n, d = whole(num), whole(den)
+    high = F.floor(n / d).cast("decimal(14,0)")
+    rest = (n - high * d).cast("decimal(14,0)") * step
+    # The quotient may be rounded up at its last place; one step down corrects it.
+    digits = lambda r: (lambda q: F.when(q * d > r, q - 1).otherwise(q))(F.floor(r / d).cast("decimal(13,0)"))
+    middle = digits(rest)
+    low = digits((rest - middle * d).cast("decimal(14,0)") * step)
+    return F.struct(high.alias("high"), middle.alias("middle"), low.alias("low"))
 
 
 def ratio_double(num: Column, den: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import SlidingWindow, VolatilityTiers
-from ..functions.measures import amplitude_parts, ratio_at_least, ratio_below, ratio_double, ratio_tier
+from ..functions.measures import amplitude_parts, ratio_at_least, ratio_below, ratio_double, ratio_order, ratio_tier
 from .windows import PANE, explode_panes, to_panes
 
 MODES = ("cumulative", "overlap", "slide_count")
@@ -146,12 +146,9 @@ def report_volatility_alerts(alerts: DataFrame) -> DataFrame:
 def peak_quote_amplitude(exact: DataFrame) -> DataFrame:
     """Per security, the largest amplitude and the earliest window reaching it.
 
-    Amplitudes are ranked by their decimal quotient, which Spark computes to
-    17 places from 4-place prices, enough to separate distinct ratios of
-    prices below 10^8.
+    Amplitudes are ranked exactly, whatever the prices.
     """
-    amp_dec = F.col("amp_num") / F.col("amp_den")
-    rank_key = F.struct(amp_dec.alias("a"), (-F.unix_micros("window_end")).alias("t"))
+    rank_key = F.struct(ratio_order(F.col("amp_num"), F.col("amp_den")).alias("a"), (-F.unix_micros("window_end")).alias("t"))
     best = F.struct(ratio_double(F.col("amp_num"), F.col("amp_den")).alias("amplitude"),
                     F.col("window_end").alias("window_end"))
     return exact.groupBy("sec_code").agg(F.max_by(best, rank_key).alias("_best")).select(

@@ -37,7 +37,7 @@ def keep_watched(rows: DataFrame, key: str, ids: DataFrame | None,
     ids = ids.select(F.col("id").alias(key))
     n = ids.count()
     if n == 0:
-        return rows.limit(0)
+        return rows.where(F.lit(False))
     if n <= max_broadcast_ids:
         ids = F.broadcast(ids)
     return rows.join(ids, on=key, how="left_semi")
