@@ -167,8 +167,7 @@ def written(spans: str):
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
     """doc_id, the number of well-formed identifiers of each kind, a digest of where they are, and all spans."""
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = {k})) as long)").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return personal_data(documents).select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"),
                                            written("spans").alias("spans"))
 
