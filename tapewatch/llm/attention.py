@@ -57,20 +57,33 @@ class AttentionModel:
         place[np.argsort(vectors[:, -2], kind="stable")] = np.arange(OUTPUTS)
         return place
 
-    def _choose(self, state: np.ndarray, wanted: np.ndarray, learn: bool = False):
-        """Log-probability of each wanted output, and if asked for the slopes of the mean loss."""
+    def _score(self, state: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Log-probability of each wanted output; a product with ones is the fastest sum of short rows."""
+        def chosen(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            np.clip(logits, -80, 80, out=logits)  # what exp can hold
+            own = logits[np.arange(len(logits)), wanted]
+            return own - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
+
+        group, member = np.divmod(wanted, MEMBERS)
+        out = chosen(state @ self.p["group"] + self.p["group_bias"], group)
+        order = np.argsort(group.astype(np.int8), kind="stable")
+        edges = np.searchsorted(group[order], np.arange(GROUPS + 1))
+        for g in range(GROUPS):
+            at = order[edges[g]: edges[g + 1]]
+            if len(at):
+                out[at] += chosen(state[at] @ self.p["member"][g] + self.p["member_bias"][g], member[at])
+        return out
+
+    def _slopes(self, state: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
+        """Slopes of the mean loss in the output layer and in the states."""
         group, member = np.divmod(wanted, MEMBERS)
         logits = state @ self.p["group"] + self.p["group_bias"]
         share = np.exp(logits - logits.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
-        rows = np.arange(len(state))
-        out = np.log(share[rows, group] + 1e-30)
-        slopes = {}
-        if learn:
-            share[rows, group] -= 1
-            share /= len(state)
-            slopes = {"group": state.T @ share, "group_bias": share.sum(axis=0), "state": share @ self.p["group"].T,
-                      "member": np.zeros_like(self.p["member"]), "member_bias": np.zeros_like(self.p["member_bias"])}
+        share[np.arange(len(state)), group] -= 1
+        share /= len(state)
+        slopes = {"group": state.T @ share, "group_bias": share.sum(axis=0), "state": share @ self.p["group"].T,
+                  "member": np.zeros_like(self.p["member"]), "member_bias": np.zeros_like(self.p["member_bias"])}
         order = np.argsort(group, kind="stable")
         edges = np.searchsorted(group[order], np.arange(GROUPS + 1))
         for g in range(GROUPS):
@@ -81,14 +94,11 @@ class AttentionModel:
             logits = mine @ self.p["member"][g] + self.p["member_bias"][g]
             share = np.exp(logits - logits.max(axis=1, keepdims=True))
             share /= share.sum(axis=1, keepdims=True)
-            rows = np.arange(len(at))
-            out[at] += np.log(share[rows, member[at]] + 1e-30)
-            if learn:
-                share[rows, member[at]] -= 1
-                share /= len(state)
-                slopes["member"][g], slopes["member_bias"][g] = mine.T @ share, share.sum(axis=0)
-                slopes["state"][at] += share @ self.p["member"][g].T
-        return out, slopes
+            share[np.arange(len(at)), member[at]] -= 1
+            share /= len(state)
+            slopes["member"][g], slopes["member_bias"][g] = mine.T @ share, share.sum(axis=0)
+            slopes["state"][at] += share @ self.p["member"][g].T
+        return slopes
 
     def _forward(self, seen: np.ndarray, age: np.ndarray):
         """For all positions but the first WINDOW - 1: attention and the state that names the next token."""
@@ -126,7 +136,7 @@ class AttentionModel:
             at = int(rng.integers(len(tokens) - batch + 1))
             ids = seen[at: at + batch + WINDOW - 1]
             ask, key, answer, weight, state = self._forward(ids, age[at: at + batch])
-            _, slopes = self._choose(state, wanted[at: at + batch], learn=True)
+            slopes = self._slopes(state, wanted[at: at + batch])
             d_state = slopes.pop("state")
             d_answer, d_key, d_ask = np.zeros_like(answer), np.zeros_like(key), np.zeros_like(ask)
             d_weight = np.empty_like(weight)
@@ -162,5 +172,5 @@ class AttentionModel:
         for lo in range(0, len(tokens), CHUNK):
             hi = min(lo + CHUNK, len(tokens))
             state = self._forward(seen[lo: hi + WINDOW - 1], age[lo:hi])[-1]
-            out[lo:hi] = self._choose(state, wanted[lo:hi])[0] / np.log(10)
+            out[lo:hi] = self._score(state, wanted[lo:hi]) / np.log(10)
         return out + self.inner[tokens]

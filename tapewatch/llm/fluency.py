@@ -71,8 +71,9 @@ _pieces: dict[int, WordPieces] = {}
 
 
 def _shared_pieces(key: int, vocabulary) -> WordPieces:
-    """One for each vocabulary and Python worker."""
+    """The current job's, one in each Python worker; workers outlive jobs, so an older one goes."""
     if key not in _pieces:
+        _pieces.clear()
         _pieces[key] = WordPieces(vocabulary.value)
     return _pieces[key]
 

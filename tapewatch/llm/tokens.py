@@ -183,8 +183,9 @@ _counters: dict[int, PrefixCounter] = {}
 
 
 def _counter(vocabulary) -> PrefixCounter:
-    """One counter for each vocabulary and Python worker."""
+    """The current job's, one in each Python worker; workers outlive jobs, so an older one goes."""
     if vocabulary.id not in _counters:
+        _counters.clear()
         _counters[vocabulary.id] = PrefixCounter(vocabulary.value)
     return _counters[vocabulary.id]
 

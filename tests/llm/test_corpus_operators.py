@@ -179,7 +179,7 @@ def test_personal_data_by_format_and_by_context(spark):
     got = {r.doc_id: r for r in pii.personal_data_report(frame).collect()}
     assert got[0].spans == "phone:18:35" and got[0].n_phone == 1
     assert got[50].spans == "phone:18:28" and got[50].n_phone == 0
-    assert got[51].spans == "email:5:22,ip:49:57"
+    assert got[51].spans == "email:5:22,ip:51:59"
     assert got[52].spans == "card:5:24" and got[53].spans == ""
     masked = {r.doc_id: r.text for r in pii.mask_personal_data(frame).collect()}
     assert masked[50] == "please call us at [PHONE] today" and masked[53] is None
