@@ -8,6 +8,7 @@ documents.  A block then scores its documents by both models.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,9 @@ from tapewatch.llm.tables import labelled_texts, stored
 from tapewatch.llm.words import BLANK_SEPARATED, hashed_words, located_words, row_slices, string_buffers
 
 #: Bytes of text in a block, documents sampled to train the attention model, and words whose ids a worker keeps.
-BLOCK_BYTES, TRAINING_ROWS, KEPT_WORDS = 12 << 20, 500, 300_000
+BLOCK_BYTES, TRAINING_ROWS, KEPT_WORDS = 12 << 20, 500, 1_000_000
+#: Words given to the tokenizer at a time, as its results are much larger than their ids.
+ENCODED_WORDS = 1 << 12
 #: Stands for the end of a document among word hashes.
 END = np.uint64(1)
 
@@ -36,31 +39,37 @@ class WordPieces:
         self._forget()
 
     def _forget(self) -> None:
-        self.rows: dict[int, int] = {int(END): 0}
-        self.ids, self.begin, self.count = np.array([self.end], np.int32), np.array([0]), np.array([1])
+        """Known words by ascending hash, and where and how many their ids are."""
+        self.known, self.ids = np.array([END]), np.array([self.end], np.int32)
+        self.begin, self.count = np.array([0]), np.array([1])
 
-    def stream(self, at: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(first, ids): subword ids of each text's words and one end; text i has ids[first[i]:first[i + 1]]."""
-        if len(self.rows) > KEPT_WORDS:
+    def stream(self, data: np.ndarray, words: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """(first, ids): subword ids of each text's words and one end; text i has ids[first[i]:first[i + 1]].
+
+        words is what ``located_words`` finds in data.
+        """
+        if len(self.known) > KEPT_WORDS:
             self._forget()
-        first, hashes, begin, end = located_words(at, data, BLANK_SEPARATED)
+        first, hashes, begin, end = words
         hashes = np.insert(hashes, first[1:], END)
         places = np.insert(np.arange(len(begin)), first[1:], 0)
         distinct, where, back = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.rows]
-        if new:
+        rows = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(self.known[np.minimum(rows, len(self.known) - 1)] != distinct)
+        if len(new):
             spans = places[where[new]]
             raw = data.tobytes()
-            words = [" " + raw[a:b].lower().decode("utf-8", "replace") for a, b in zip(begin[spans], end[spans])]
-            found = [e.ids or [0] for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            texts = [" " + raw[a:b].lower().decode("utf-8", "replace")
+                     for a, b in zip(begin[spans].tolist(), end[spans].tolist())]
+            found = [e.ids or [0] for i in range(0, len(texts), ENCODED_WORDS)
+                     for e in self.tokenizer.encode_batch_fast(texts[i: i + ENCODED_WORDS], add_special_tokens=False)]
             sizes = np.array([len(x) for x in found])
-            self.begin = np.append(self.begin, len(self.ids) + np.cumsum(sizes) - sizes)
-            self.count = np.append(self.count, sizes)
+            self.begin = np.insert(self.begin, rows[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.count = np.insert(self.count, rows[new], sizes)
+            self.known = np.insert(self.known, rows[new], distinct[new])
             self.ids = np.append(self.ids, np.concatenate(found).astype(np.int32))
-            for i in new:
-                self.rows[keys[i]] = len(self.rows)
-        rows = np.fromiter(map(self.rows.__getitem__, keys), np.int64, len(keys))[back]
+            rows = np.searchsorted(self.known, distinct)
+        rows = rows[back]
         sizes = self.count[rows]
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(self.begin[rows] - total[:-1], sizes)]
@@ -73,6 +82,7 @@ _pieces: dict[int, WordPieces] = {}
 def _shared_pieces(key: int, vocabulary) -> WordPieces:
     """The current job's, one in each Python worker; workers outlive jobs, so an older one goes."""
     if key not in _pieces:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         _pieces.clear()
         _pieces[key] = WordPieces(vocabulary.value)
     return _pieces[key]
@@ -82,7 +92,8 @@ def fit_attention(documents: DataFrame, learn: str, vocabulary: str, rows: int =
     """A model trained on about ``rows`` of the documents for which ``learn`` holds."""
     sample = labelled_texts(documents, documents.where(learn).selectExpr("doc_id", "1 as label"), rows)
     pieces = WordPieces(vocabulary)
-    _, ids = pieces.stream(*string_buffers(pa.array([text for text, _ in sample], pa.string())))
+    at, data = string_buffers(pa.array([text for text, _ in sample], pa.string()))
+    _, ids = pieces.stream(data, located_words(at, data, BLANK_SEPARATED))
     return AttentionModel(ids, pieces.size + 1, pieces.end)
 
 
@@ -147,12 +158,14 @@ def _scores(model, vocabulary, key: int):
         last = len(words) - 1
         for lo, hi in row_slices(column, 1 << 20):
             at, data = string_buffers(column[lo:hi])
-            first, hashes = located_words(at, data, BLANK_SEPARATED)[:2]
+            located = located_words(at, data, BLANK_SEPARATED)
+            first, hashes = located[:2]
             hashes = np.insert(hashes, first[1:], END)
             first = first + np.arange(len(first))
-            c = count[np.minimum(np.searchsorted(words, hashes), last)]
+            distinct, back = np.unique(hashes, return_inverse=True)
+            c = count[np.minimum(np.searchsorted(words, distinct), last)][back]
             total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
-            starts, ids = pieces.stream(at, data)
+            starts, ids = pieces.stream(data, located)
             scores = np.concatenate([[0.0], np.cumsum(model.value.token_scores(ids))])[starts]
             rows.append(pa.table({"doc_id": texts["doc_id"].combine_chunks()[lo:hi], "held_out": texts["held_out"].combine_chunks()[lo:hi],
                                   "n_tokens": np.diff(first), "n_known": total(c > 0), "train_tokens": np.zeros(hi - lo, np.int64),
