@@ -6,6 +6,8 @@ timestamp) and never on values, so scans read only those columns.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,6 +126,20 @@ def resume_positions(commits: DataFrame, bounds: DataFrame) -> DataFrame:
     return both.select("group_id", "topic", "partition", start.alias("start_offset"), reason.alias("reason"))
 
 
+def first_positions(messages: DataFrame, launched_at: dt.datetime, reset: str) -> DataFrame:
+    """Where a group without saved positions starts each partition: topic, partition, start_offset.
+
+    'smallest' starts at the least retained offset.  'largest' starts after the
+    greatest offset the partition held when the group was launched, or at the
+    least one if it held none.
+    """
+    if reset not in ("smallest", "largest"):
+        raise ValueError("reset must be 'smallest' or 'largest'")
+    held = F.max(F.when(F.col("timestamp") < F.lit(launched_at), F.col("offset"))) + 1
+    start = F.min("offset") if reset == "smallest" else F.coalesce(held, F.min("offset"))
+    return messages.groupBy(*PARTITION_KEY).agg(start.alias("start_offset"))
+
+
 def resume_ranges(records: DataFrame, starts: DataFrame, bounds: DataFrame) -> DataFrame:
     """Per partition: start offset, end offset and the distinct records in between.
 

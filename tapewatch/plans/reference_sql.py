@@ -376,6 +376,21 @@ SELECT p.topic, p."partition", p.start_offset, b.end_offset,
           AND e."partition" = p."partition" AND e."offset" >= p.start_offset) AS records
 FROM positions p JOIN bounds b USING (topic, "partition") WHERE p.group_id = 'landing_b'"""
 
+ARCHIVE_NEW_GROUP_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM trade_messages
+  UNION SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM quote_messages),
+bounds AS (
+  SELECT topic, "partition", min("offset") AS least, max("offset") + 1 AS end_offset,
+         max("offset") FILTER (WHERE "timestamp" < TIMESTAMPTZ '2026-03-05 16:00:00+00') + 1 AS held
+  FROM records GROUP BY ALL),
+starts AS (
+  SELECT 'smallest' AS reset, topic, "partition", least AS start_offset, end_offset FROM bounds
+  UNION ALL SELECT 'largest', topic, "partition", coalesce(held, least), end_offset FROM bounds)
+SELECT s.*, (SELECT count(DISTINCT r."offset") FROM records r WHERE r.topic = s.topic
+               AND r."partition" = s."partition" AND r."offset" >= s.start_offset) AS records
+FROM starts s"""
+
 FEED_LINE_COUNTS_SQL = """
 SELECT 'a' AS text, count(*) FILTER (WHERE contains(line, 'a')) AS lines FROM feed_lines
 UNION ALL SELECT 'b', count(*) FILTER (WHERE contains(line, 'b')) FROM feed_lines"""

@@ -6,6 +6,7 @@ columns the jobs use, so the scan prunes everything else.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Names of the tables a surveillance data folder holds.
@@ -61,3 +62,13 @@ def watched_securities(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """A plain text file (or folder) as one row per line, in a column named ``line``."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files of a folder that an earlier run may have written; no rows if it has not."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -147,8 +147,10 @@ def test_archive_replay_keeps_each_record_once(spark, tmp_path):
     got = sorted((r.topic, r.partition, r.offset, r.value) for r in arch.read_archive(spark, out).collect())
     want = sorted({(t, p, o, v or "") for _, v, t, p, o, _ in first + second})
     assert got == want
-    segments = {r.segment for r in arch.read_manifest(spark, out).collect()}
-    assert "0-9-10" in segments and "1-0-1" in segments
+    # One file for each topic partition of a batch, whatever gaps its offsets have.
+    files = sorted((f.parent.parent.name, f.parent.name) for f in (tmp_path / "archive").glob("trad_date=*/**/part-*"))
+    assert files == [("topic=quote_snapshot", "segment=0-5-6"), ("topic=trade_transfer", "segment=0-5-7"),
+                     ("topic=trade_transfer", "segment=0-7-10"), ("topic=trade_transfer", "segment=1-0-1")]
 
 
 def test_started_jobs_resume_from_their_checkpoint(spark, tmp_path):
