@@ -24,6 +24,8 @@ from .amount import amount_alerts_for
 # Landing date the round-trip job names for the feed files' trading day.
 FEED_LANDING_DATE = "2026-03-09"
 MARKET_OFFSET = "+08:00"
+# How often the load test publishes each file.
+LOAD_TEST_PASSES = 5
 
 
 def publish_feed(spark: SparkSession, data_dir: str, topic_root: str, keyed: bool = True,
@@ -40,6 +42,33 @@ def publish_feed(spark: SparkSession, data_dir: str, topic_root: str, keyed: boo
     return topics.publish_to_file_topic(records, topic_root, partitions, keyed, compression)
 
 
+def _published(spark: SparkSession, topic_root: str, columns: str) -> DataFrame:
+    """Records of a topic root that came from feed files, with their place in the file."""
+    schema = "pass_no int, file_name string, file_line long, topic string, partition int, offset long, key string, value string"
+    return spark.read.schema(schema).parquet(topic_root).where("file_name is not null") \
+        .withColumnRenamed("file_line", "line_no").select(*columns.split())
+
+
+def publish_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed files, print how many records each gave, and return the records."""
+    root = run_folder(spark, "publish-feed")
+    for row in publish_feed(spark, data_dir, root).orderBy("file_name").toLocalIterator():
+        print(f"{row['file_name']}: {row['records']} records to {row['topic']}")
+    return _published(spark, root, "file_name line_no topic key value")
+
+
+def append_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load test: publish the feed files five times over, behind the records both topics hold."""
+    root = run_folder(spark, "append-feed")
+    held = tables.trade_messages(spark, data_dir).unionByName(tables.quote_messages(spark, data_dir))
+    held.write.partitionBy("topic").parquet(root)
+    records = feed.published_records(tables.feed_lines(spark, data_dir)) \
+        .withColumn("pass_no", F.explode(F.sequence(F.lit(1), F.lit(LOAD_TEST_PASSES))))
+    for row in topics.publish_to_file_topic(records, root).orderBy("pass_no", "file_name").toLocalIterator():
+        print(f"pass {row['pass_no']}, {row['file_name']}: {row['records']} records to {row['topic']}")
+    return _published(spark, root, "pass_no file_name line_no topic partition offset key value")
+
+
 def trade_line_time(line) -> F.Column:
     """The trade's local date and time (fields 0 and 5) as an instant; null if unreadable."""
     f = split_fields(line, parse.TRADE_MIN_FIELDS + 1)

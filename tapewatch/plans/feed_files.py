@@ -1,4 +1,4 @@
-"""Flat feed file jobs: line statistics and publishing to the topics."""
+"""Flat feed file jobs: line statistics."""
 
 from __future__ import annotations
 
@@ -21,8 +21,3 @@ def feed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lines_containing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that contain 'NaN'."""
     return feed.lines_containing(tables.feed_lines(spark, data_dir), PICKED_TEXT)
-
-
-def publish_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that publishing the feed files produces, keyed per kind."""
-    return feed.published_records(tables.feed_lines(spark, data_dir))

@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import offsets
 from ..sources import tables
 
-# Consumer group of the landing job that resumes in the archive_resume job.
-RESUMED_GROUP = "landing_b"
-
 
 def _envelopes(spark: SparkSession, data_dir: str, with_time: bool = False) -> DataFrame:
     cols = ["topic", "partition", "offset"] + (["timestamp"] if with_time else [])
@@ -44,17 +40,3 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each consumer group resumes each partition, expired positions repaired."""
     bounds = offsets.partition_bounds(_envelopes(spark, data_dir))
     return offsets.resume_positions(tables.consumer_offsets(spark, data_dir), bounds)
-
-
-def archive_resume_ranges(spark: SparkSession, data_dir: str, group: str = RESUMED_GROUP) -> DataFrame:
-    """Per partition, the offset range a resumed archiver of ``group`` reads."""
-    env = _envelopes(spark, data_dir)
-    bounds = offsets.partition_bounds(env)
-    starts = offsets.resume_positions(tables.consumer_offsets(spark, data_dir), bounds) \
-        .where(F.col("group_id") == group).select("topic", "partition", "start_offset")
-    return offsets.resume_ranges(offsets.distinct_records(env), starts, bounds)
-
-
-def archive_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offset ranges the archiver reads when group 'landing_b' restarts."""
-    return archive_resume_ranges(spark, data_dir, RESUMED_GROUP)

@@ -25,7 +25,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from ..session import run_folder
+from .tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, read_if_written
 
 END_OF_INPUT_TOPIC = "__end_of_input__"
 END_OF_INPUT_TIME = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
@@ -83,36 +84,53 @@ def drop_markers(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(F.col("topic") != F.lit(END_OF_INPUT_TOPIC))
 
 
-def assign_partitions(records: DataFrame, partitions: int, keyed: bool = True) -> DataFrame:
-    """Pick a partition per record: by key hash, or spread by file and line when unkeyed."""
-    by_key = F.pmod(F.hash(F.col("key")), F.lit(partitions))
-    spread = F.pmod(F.hash(F.col("file_name"), F.col("line_no")), F.lit(partitions))
-    part = F.when(F.col("key").isNotNull(), by_key).otherwise(spread) if keyed else spread
-    out = records.withColumn("partition", part.cast("int"))
+def assign_partitions(records: DataFrame, partitions: int, keyed: bool = True, ends: DataFrame | None = None) -> DataFrame:
+    """Pick a partition per record: by key hash, or spread by file and line when unkeyed.
+
+    ``ends`` lists the partitions that topics already have (topic, partition);
+    records of such a topic go to one of those, others to 0 .. partitions - 1.
+    """
+    spread = F.hash(F.col("file_name"), F.col("line_no"))
+    place = F.when(F.col("key").isNotNull(), F.hash(F.col("key"))).otherwise(spread) if keyed else spread
+    part = F.pmod(place, F.lit(partitions))
+    if ends is not None:
+        # One row per topic.
+        held = ends.groupBy("topic").agg(F.sort_array(F.collect_set("partition")).alias("_held"))
+        records = records.join(F.broadcast(held), on="topic", how="left")
+        part = F.coalesce(F.get("_held", F.pmod(place, F.size("_held"))), part)
+    out = records.withColumn("partition", part.cast("int")).drop("_held")
     return out if keyed else out.withColumn("key", F.lit(None).cast("string"))
 
 
-def assign_offsets(records: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """Number records per (topic, partition), keeping line order within each file.
+def assign_offsets(records: DataFrame, ends: DataFrame | None = None) -> DataFrame:
+    """Number records per (topic, partition), keeping pass order and line order within each file.
 
     Records are counted per (topic, partition, file); a prefix sum over files
     gives each file its first offset, and a window per (topic, partition, file)
-    numbers its lines.  No single task sees a whole partition.  ``base``
-    optionally gives the next free offset per (topic, partition).
+    numbers its lines.  No single task sees a whole partition.  If records have
+    a ``pass_no``, each pass over a file counts as a file of its own, and
+    earlier passes come first.  ``ends`` optionally gives the next free offset
+    (end_offset) per (topic, partition).
     """
     key = ["topic", "partition"]
-    counts = records.groupBy(*key, "file_name").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*key).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*key, "file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    if base is not None:
-        starts = starts.join(base.select(*key, F.col("next_offset")), on=key, how="left") \
-            .withColumn("_start", F.col("_start") + F.coalesce(F.col("next_offset"), F.lit(0))) \
-            .drop("next_offset")
-    line_rank = F.row_number().over(Window.partitionBy(*key, "file_name").orderBy("line_no")) - 1
-    return records.join(starts, on=[*key, "file_name"], how="inner") \
+    file = [c for c in ("pass_no", "file_name") if c in records.columns]
+    counts = records.groupBy(*key, *file).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*key).orderBy(*file).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*key, *file, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    if ends is not None:
+        starts = starts.join(ends.select(*key, "end_offset"), on=key, how="left") \
+            .withColumn("_start", F.col("_start") + F.coalesce(F.col("end_offset"), F.lit(0))).drop("end_offset")
+    line_rank = F.row_number().over(Window.partitionBy(*key, *file).orderBy("line_no")) - 1
+    return records.join(starts, on=[*key, *file], how="inner") \
         .withColumn("offset", (F.col("_start") + line_rank).cast("long")).drop("_start")
 
 
+def topic_ends(spark: SparkSession, topic_root: str) -> DataFrame:
+    """(topic, partition, end_offset) of the file topics under a root; no rows for a new root."""
+    held = read_if_written(spark, topic_root, "partition int, offset long, topic string")
+    return held.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+
+
 def publish_to_file_topic(records: DataFrame, topic_root: str, partitions: int = 12, keyed: bool = True,
                           compression: str = "snappy") -> DataFrame:
     """Publish (file_name, line_no, topic, key, value) records to file topics.
@@ -120,20 +138,26 @@ def publish_to_file_topic(records: DataFrame, topic_root: str, partitions: int =
     Each topic lands in its own folder under ``topic_root`` as envelope
     Parquet, compressed with ``compression`` ('snappy' or 'gzip'); the
     timestamp is the record's own ``timestamp`` column when given, else the
-    publish time.  Returns the number of records published
-    per file and topic.
+    publish time.  New records go behind those that a topic holds already, in
+    its own partitions.  An optional ``pass_no`` column numbers repeated passes
+    over the files.  Returns the number of records published per file, topic
+    and pass.
     """
     if compression not in ("snappy", "gzip"):
         raise ValueError("compression must be 'snappy' or 'gzip'")
-    placed = assign_offsets(assign_partitions(records, partitions, keyed))
+    # The ends are written down first: they must not see what is about to be published.
+    ends_path = run_folder(records.sparkSession, "topic-ends")
+    topic_ends(records.sparkSession, topic_root).write.parquet(ends_path)
+    ends = records.sparkSession.read.parquet(ends_path)
+    placed = assign_offsets(assign_partitions(records, partitions, keyed, ends), ends)
     created = F.current_timestamp()
     if "timestamp" in records.columns:
         created = F.coalesce(F.col("timestamp"), created)
-    envelopes = placed.select(*[c for c in ENVELOPE_COLUMNS if c != "timestamp"],
-                              created.alias("timestamp"), "file_name")
-    envelopes.select(*ENVELOPE_COLUMNS, "file_name").write.mode("append") \
-        .option("compression", compression).partitionBy("topic").parquet(topic_root)
-    return records.groupBy("file_name", "topic").agg(F.count(F.lit(1)).alias("records"))
+    source = [c for c in ("pass_no", "file_name") if c in records.columns]
+    placed.select(*[c for c in ENVELOPE_COLUMNS if c != "timestamp"], created.alias("timestamp"), *source,
+                  F.col("line_no").alias("file_line")) \
+        .write.mode("append").option("compression", compression).partitionBy("topic").parquet(topic_root)
+    return records.groupBy(*source, "topic").agg(F.count(F.lit(1)).alias("records"))
 
 
 def file_topic_path(topic_root: str, topic: str) -> str:
