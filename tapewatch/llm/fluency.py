@@ -3,11 +3,15 @@
 Documents are dealt into blocks of bounded size.  Each block sends its distinct
 words once to be counted over the corpus and gets their counts back, so what is
 shuffled grows with the vocabulary of the blocks, not with the words of the
-documents.  A block then scores its documents by both models.
+documents.  The self-attention model learns from every training document: in
+each round all tasks go on from the same weights over their share of the texts,
+and the mean of what they reach starts the next round.  A block then scores its
+documents by both models.
 """
 
 from __future__ import annotations
 
+import copy
 import os
 from collections.abc import Iterator
 
@@ -18,11 +22,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tapewatch.llm.attention import AttentionModel
-from tapewatch.llm.tables import labelled_texts, stored
+from tapewatch.llm.tables import stored
 from tapewatch.llm.words import BLANK_SEPARATED, hashed_words, located_words, row_slices, string_buffers
 
-#: Bytes of text in a block, documents sampled to train the attention model, and words whose ids a worker keeps.
-BLOCK_BYTES, TRAINING_ROWS, KEPT_WORDS = 12 << 20, 500, 1_000_000
+#: Bytes of text in a block, and words whose ids a worker keeps.
+BLOCK_BYTES, KEPT_WORDS = 12 << 20, 1_000_000
+#: Rounds in which the attention model sees all training documents once, its first learning rate, and the tokens
+#: it learns from at least: a smaller corpus is learned repeatedly, up to MOST_PASSES times.
+ROUNDS, RATE, LEAST_TOKENS, MOST_PASSES = 8, 0.03, 4_000_000, 8
 #: Words given to the tokenizer at a time, as its results are much larger than their ids.
 ENCODED_WORDS = 1 << 12
 #: Stands for the end of a document among word hashes.
@@ -88,13 +95,62 @@ def _shared_pieces(key: int, vocabulary) -> WordPieces:
     return _pieces[key]
 
 
-def fit_attention(documents: DataFrame, learn: str, vocabulary: str, rows: int = TRAINING_ROWS) -> AttentionModel:
-    """A model trained on about ``rows`` of the documents for which ``learn`` holds."""
-    sample = labelled_texts(documents, documents.where(learn).selectExpr("doc_id", "1 as label"), rows)
-    pieces = WordPieces(vocabulary)
-    at, data = string_buffers(pa.array([text for text, _ in sample], pa.string()))
-    _, ids = pieces.stream(data, located_words(at, data, BLANK_SEPARATED))
-    return AttentionModel(ids, pieces.size + 1, pieces.end)
+def _streams(batches: Iterator[pa.RecordBatch], pieces: WordPieces) -> Iterator[np.ndarray]:
+    """Subword ids of the texts, in streams of bounded size."""
+    for batch in batches:
+        for lo, hi in row_slices(batch["text"], 1 << 20):
+            at, data = string_buffers(batch["text"][lo:hi])
+            yield pieces.stream(data, located_words(at, data, BLANK_SEPARATED))[1]
+
+
+def fit_attention(documents: DataFrame, vocabulary, key: int) -> AttentionModel:
+    """A model trained on all documents (doc_id, text); vocabulary is a broadcast tokenizers file known by key."""
+    spark = documents.sparkSession
+    pieces = WordPieces(vocabulary.value)
+    size, end = pieces.size + 1, pieces.end
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for ids in _streams(batches, _shared_pieces(key, vocabulary)):
+            total += np.bincount(ids, minlength=size)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
+
+    counts = np.zeros(size)
+    for id_, n in documents.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
+        counts[id_] = n
+    model = AttentionModel(counts, end)
+    if not counts.any():
+        return model
+    passes = int(min(MOST_PASSES, max(1, LEAST_TOKENS // counts.sum())))
+    share = F.pmod(F.xxhash64(F.lit(23), "doc_id"), F.lit(ROUNDS))
+    for turn in range(ROUNDS):
+        shared, rate = spark.sparkContext.broadcast(model), RATE * (1 - turn / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """What the task's texts make of the weights, times the number of their tokens."""
+            mine, tokens = copy.copy(shared.value), 0
+            mine.state = mine.state.copy()
+            for ids in _streams(batches, _shared_pieces(key, vocabulary)):
+                for _ in range(passes):
+                    mine.learn(ids, rate)
+                tokens += len(ids)
+            if tokens:
+                yield pa.record_batch([pa.array([float(tokens)]), pa.array([tokens * float(mine.steps)]),
+                                       pa.array([(mine.state * np.float32(tokens)).tobytes()])], names=["tokens", "steps", "state"])
+
+        reached = documents.where(share == turn).select("text") \
+            .mapInArrow(learn, "tokens double, steps double, state binary").rdd \
+            .map(lambda r: (r[0], r[1], np.frombuffer(r[2], np.float32)))
+        tokens, steps, state = reached.treeAggregate((0.0, 0.0, np.float32(0)), _added, _added)
+        if tokens:
+            model.steps, model.state = steps / tokens, (state / np.float32(tokens)).reshape(model.state.shape)
+        shared.unpersist()
+    return model
+
+
+def _added(a: tuple, b: tuple) -> tuple:
+    return tuple(x + y for x, y in zip(a, b))
 
 
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,16 +243,16 @@ def document_fluency(documents: DataFrame, held_out: str, vocabulary: str) -> Da
         raw = file.read()
     texts = documents.select("doc_id", "text", F.expr(f"coalesce({held_out}, false)").alias("held_out"),
                              F.expr(f"coalesce(not ({held_out}), false)").alias("learn"))
-    model = spark.sparkContext.broadcast(fit_attention(texts, "learn", raw))
     shared = spark.sparkContext.broadcast(raw)
     kind = texts.schema["doc_id"].dataType.simpleString()
     dealt = stored(texts.mapInArrow(_deal, f"doc_id {kind}, text string, held_out boolean, learn boolean, block long"), "text-blocks")
+    model = spark.sparkContext.broadcast(fit_attention(dealt.where("learn").select("doc_id", "text"), shared, id(shared)))
     seen = dealt.select("text", "learn", "block").mapInArrow(_vocabulary, "word long, block long, n long")
     counts = seen.groupBy("word").agg(F.sum("n").alias("c"), F.collect_set("block").alias("blocks")) \
         .select("word", "c", F.posexplode("blocks").alias("place", "block")).selectExpr("word", "block", "c", "place = 0 as first")
     result = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base double, score double"
     scored = stored(dealt.drop("learn").groupBy("block").cogroup(counts.groupBy("block"))
-                    .applyInArrow(_scores(model, shared, id(model)), result), "document-scores")
+                    .applyInArrow(_scores(model, shared, id(shared)), result), "document-scores")
     size = scored.where("n_tokens is null").agg(F.sum("train_tokens"), F.sum("n_known")).first()
     total, distinct = size[0] or 0, size[1] or 0
     return scored.where("n_tokens is not null").select(

@@ -219,6 +219,17 @@ def test_fluency_base_counts_and_model(spark, rows):
     assert all(r.score < 0 for r in got)
 
 
+def test_attention_learns_from_every_document(spark):
+    seen = ["river", "garden", "window", "doctor", "winter", "dinner", "engine", "planet", "bottle", "forest"]
+    unseen = ["summer", "castle", "island", "bridge", "camera", "guitar", "pocket", "silver", "ticket", "turkey"]
+    rows = [(10 * i + 1, "the old man and the sea") for i in range(4000)]
+    rows += [(50_001 + 10 * i, " ".join([w] * 30)) for i, w in enumerate(seen)]
+    rows += [(60_000 + 10 * i, w) for i, w in enumerate(seen + unseen)]
+    got = fluency.document_fluency(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id % 10 = 0", vocabulary())
+    score = {r.doc_id: r.score for r in got.where("held_out").collect()}
+    assert min(score[60_000 + 10 * i] for i in range(10)) > max(score[60_100 + 10 * i] for i in range(10))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
