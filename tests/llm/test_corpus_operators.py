@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapewatch.llm import (fluency, language, mixing, nearest, neardup, overlap, pages, pii, tokens, toxicity)
+from tapewatch.llm import (attention, fluency, language, mixing, nearest, neardup, overlap, pages, pii, tokens, toxicity)
 from tapewatch.llm.components import UnionFind, connected_components
 
 RNG = random.Random(4)
@@ -230,6 +230,15 @@ def test_attention_learns_from_every_document(spark):
     assert min(score[60_000 + 10 * i] for i in range(10)) > max(score[60_100 + 10 * i] for i in range(10))
 
 
+def test_attention_sees_several_dozen_tokens_but_no_other_document():
+    tokens = np.random.default_rng(3).integers(0, 50, 500)
+    model = attention.AttentionModel(np.bincount(tokens, minlength=61), 60)
+    last = lambda place, token: model.token_scores(np.concatenate([tokens[:place], [token], tokens[place + 1:]]))[-1]
+    assert last(499 - 48, 1) != last(499 - 48, 2)
+    tokens[480] = 60
+    assert last(479, 1) == last(479, 2)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
