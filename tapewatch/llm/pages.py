@@ -94,16 +94,25 @@ def is_main(features: tuple, tree=TREE) -> bool:
     return tree >= 0.5
 
 
-def _names_beside(attributes: str) -> bool:
-    return any(word in BESIDE_NAMES for m in _NAMES.finditer(attributes)
+def _names_beside(attributes: str, article: bool) -> bool:
+    """Whether class, id or role name something beside the article; within one, a header holds its headline."""
+    return any(word in BESIDE_NAMES and not (article and word == "header") for m in _NAMES.finditer(attributes)
                for word in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower()))
 
 
 def blocks(page: str) -> list[Block]:
-    """The visible text blocks of a page, in page order."""
-    out: list[Block] = []
+    """The visible text blocks of a page, in page order.
+
+    Names such as ``with-sidebar`` also stand on wrappers around the whole page.
+    A wrapper that holds the first article or main element is not beside it;
+    later articles in a named wrapper are comments or teasers.
+    """
+    out: list[tuple[Block, frozenset[int]]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool, bool, bool]] = []  # name, silent, beside, article
+    opened: list[tuple[str, bool, bool, bool, frozenset[int]]] = []  # name, silent, beside, article, named wrappers
+    outermost: set[str] = set()
+    layout: set[int] = set()
+    nothing = "", False, False, False, frozenset()
     linked, links = 0, 0
 
     def add(raw: str) -> None:
@@ -117,8 +126,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         words = html.unescape("".join(parts)).split()
         if words:
-            _, _, beside, article = opened[-1] if opened else ("", False, False, False)
-            out.append(Block(" ".join(words), len(words), linked / len(words), int(beside), int(article)))
+            _, _, beside, article, wrappers = opened[-1] if opened else nothing
+            out.append((Block(" ".join(words), len(words), linked / len(words), int(beside), int(article)), wrappers))
         parts.clear()
         linked = 0
 
@@ -147,15 +156,19 @@ def blocks(page: str) -> list[Block]:
         elif name not in VOID and (name in BLOCKS or name in BESIDE or name in SILENT or m[3]):
             if name == "p" and opened and opened[-1][0] == "p":
                 opened.pop()  # a paragraph ends where the next begins
-            _, silent, beside, article = opened[-1] if opened else ("", False, False, False)
+            _, silent, beside, article, wrappers = opened[-1] if opened else nothing
             starts = name in ("article", "main")
+            if starts and not beside and name not in outermost:
+                outermost.add(name)
+                layout |= wrappers
             # The header of an article holds its headline.
-            apart = (name in BESIDE and not (name == "header" and article)) or (name not in ("html", "body") and not starts
-                                                                               and _names_beside(m[3]))
-            opened.append((name, silent or name in SILENT, beside or apart, article or starts))
+            apart = name in BESIDE and not (name == "header" and article)
+            if name not in ("html", "body") and not starts and _names_beside(m[3], article):
+                wrappers = wrappers | {m.start()}
+            opened.append((name, silent or name in SILENT, beside or apart, article or starts, wrappers))
     add(page[at:])
     flush()
-    return out
+    return [block._replace(beside=int(block.beside or not wrappers <= layout)) for block, wrappers in out]
 
 
 def main_text(page: str | None) -> str:

@@ -208,6 +208,15 @@ def test_main_text_of_a_page():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+def test_layout_names_do_not_hide_an_article():
+    words = "One two three four five six."
+    page = f"""<div class="with-sidebar"><article><div class="entry-header"><h1>Head</h1></div><p>{words}</p>
+      <div class="share">Share this</div></article></div><div class="comments"><article><p>I liked it a lot.</p></article></div>"""
+    assert pages.main_text(page) == f"Head\n{words}"
+    assert pages.main_text(f'<main><div class="has-sidebar"><article><p>{words}</p></article></div></main>') == words
+    assert pages.main_text(f"<aside><article><p>{words}</p></article></aside>") == ""
+
+
 def test_fluency_base_counts_and_model(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = fluency.document_fluency(docs, "doc_id % 10 = 0", vocabulary()).collect()
