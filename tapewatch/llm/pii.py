@@ -30,7 +30,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Other words that look like an identifier: they hold an @ or at least four digits.
-_LOOSE = re.compile(r"(?<!\S)(?=\S*@|(?:[^\s0-9]*[0-9]){4})\S{5,64}(?!\S)")
+_WORD = r"(?=\S*@|(?:[^\s0-9]*[0-9]){4})\S{5,64}(?!\S)"
+#: Groups of digits with a blank, dot, dash or brackets between them, up to the end of a word.
+_GROUPS = r"[\"'{<]*+([(\[]?[0-9]++(?:[)\]]?+[\x20.-]?+[(\[]?+[0-9]++)++)(?=[.,;:!?\"')\]}>]*+(?!\S))"
+_LOOSE = re.compile(rf"(?<!\S)(?:{_GROUPS}|{_WORD})")
 _EDGES = ".,;:!?\"'()[]{}<>*#$%&|"
 
 SPANS = "array<struct<kind:int,start:int,end:int>>"
@@ -91,11 +94,13 @@ def mentions(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
     taken = sorted((start, end) for _, start, end in base)
     k = 0
     for m in _LOOSE.finditer(text):
-        value = m.group().strip(_EDGES)
+        value = m[1] or m.group()
+        if not (m[1] and re.match(r"[(\[][0-9]+[)\]]", value)):  # brackets around the first group are part of a number
+            value = value.strip(_EDGES)
         start = m.start() + m.group().find(value)
         while k < len(taken) and taken[k][1] <= start:
             k += 1
-        if len(value) >= 5 and (k == len(taken) or taken[k][0] >= start + len(value)):
+        if len(value) >= 5 and (not m[1] or sum(map(str.isdigit, value)) >= 4) and (k == len(taken) or taken[k][0] >= start + len(value)):
             out.append((None, start, start + len(value), _pattern(text, start), _shape(value)))
     return [m for m in out if m[3].strip()]
 

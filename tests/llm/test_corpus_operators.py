@@ -174,7 +174,8 @@ def test_personal_data_by_format_and_by_context(spark):
     # All identifiers are made up.
     docs = [(i, f"please call us at +1 (555) 010-{i:04d} today") for i in range(12)]
     docs += [(50, "please call us at 5550100199 today"), (51, "mail a.b@c.example.org, b@x or host 10.0.0.256 and 10.1.2.3"),
-             (52, "card 4111 1111 1111 1111 not 4111 1111 1111 1112"), (53, None), (53, None)]
+             (52, "card 4111 1111 1111 1111 not 4111 1111 1111 1112"), (53, None), (53, None),
+             (54, "please call us at 555 010 0199."), (55, "please call us at (555) 010-0199 today")]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     got = {r.doc_id: r for r in pii.personal_data_report(frame).collect()}
     assert got[0].spans == "phone:18:35" and got[0].n_phone == 1
@@ -183,6 +184,7 @@ def test_personal_data_by_format_and_by_context(spark):
     assert got[52].spans == "card:5:24" and got[53].spans == ""
     masked = {r.doc_id: r.text for r in pii.mask_personal_data(frame).collect()}
     assert masked[50] == "please call us at [PHONE] today" and masked[53] is None
+    assert masked[54] == "please call us at [PHONE]." and masked[55] == "please call us at [PHONE] today"
 
 
 def test_mixing_meets_its_targets(spark):
