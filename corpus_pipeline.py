@@ -33,9 +33,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that share no ten consecutive words with a benchmark item."""
+    """Documents that share no ten consecutive words with a benchmark item.
+
+    An item of fewer than ten words removes nothing: its words are common text.
+    """
     found = overlap.with_matches(docs, jobs.table(spark, data_dir, "benchmark"))
-    return found.where(F.size("_matches") == 0).select(docs.columns)
+    return found.where("not exists(_matches, m -> m.length >= 10)").select(docs.columns)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

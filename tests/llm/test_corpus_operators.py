@@ -170,6 +170,15 @@ def test_toxicity_reads_clauses():
     assert "insult" in plain and "negated" in negated and "reported" in reported and "aimed insult" in aimed
 
 
+def test_short_benchmark_items_remove_nothing(spark, tmp_path):
+    import corpus_pipeline
+
+    long = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "the"), (2, long)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "the cat"), (2, f"so {long} it is")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_personal_data_by_format_and_by_context(spark):
     # All identifiers are made up.
     docs = [(i, f"please call us at +1 (555) 010-{i:04d} today") for i in range(12)]
