@@ -177,7 +177,8 @@ def learn_insults(texts: list[str], toxic: list[int]) -> dict[str, float]:
 class ToxicityModel:
     """A grammar and the weights of its outputs."""
 
-    def __init__(self, texts: list[str], toxic: list[int]) -> None:
+    def __init__(self, texts: list[str], toxic: list[int], drawn: tuple[float, float] = (1.0, 1.0)) -> None:
+        """drawn: the share of all clean and of all toxic documents that texts hold; scores refer to all of them."""
         texts = [t or "" for t in texts]
         both = len(set(toxic)) == 2
         self.share = sum(toxic) / len(toxic) if toxic else 0.0
@@ -185,7 +186,7 @@ class ToxicityModel:
         self.weights = None
         if both:
             features = np.array([self.grammar.features(t) for t in texts])
-            self.weights = fit_softmax(features, np.array(toxic), 2, penalty=1e-3)
+            self.weights = fit_softmax(features, np.array(toxic), 2, penalty=1e-3, counts_as=1 / np.array(drawn)[toxic])
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Probability that each text is toxic; a null text counts as empty."""
@@ -196,8 +197,11 @@ class ToxicityModel:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """A model from labels (doc_id, toxic), fitted on about ``rows`` documents of each class."""
-    sample = labelled_texts(documents, labels.selectExpr("doc_id", "cast(toxic > 0 as int) as label"), rows)
-    return ToxicityModel([text for text, _ in sample], [label for _, label in sample])
+    labels = labels.selectExpr("doc_id", "cast(toxic > 0 as int) as label")
+    sample = labelled_texts(documents, labels, rows)
+    counts = dict(labels.where("doc_id is not null and label is not null").groupBy("label").count().collect())
+    drawn = tuple(min(1.0, rows / counts.get(label, 1)) for label in (0, 1))
+    return ToxicityModel([text for text, _ in sample], [label for _, label in sample], drawn)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:

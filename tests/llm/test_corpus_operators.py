@@ -170,6 +170,16 @@ def test_toxicity_reads_clauses():
     assert "insult" in plain and "negated" in negated and "reported" in reported and "aimed insult" in aimed
 
 
+def test_toxicity_means_the_same_on_a_larger_table(spark):
+    # The insult is made up.
+    docs = [(i, "you are a zorgnik" if i % 10 == 0 and i % 30 else f"a calm day number {i}") for i in range(2000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    frame = frame.withColumn("text", F.concat_ws(" ", "text", "doc_id"))  # each text counts once
+    labels = frame.selectExpr("doc_id", "cast(doc_id % 10 = 0 as int) as toxic")
+    calm = [toxicity.fit_toxicity(frame, labels, rows).scores(["a calm day"])[0] for rows in (200, 2000)]
+    assert 0.5 < calm[0] / calm[1] < 2
+
+
 def test_short_benchmark_items_remove_nothing(spark, tmp_path):
     import corpus_pipeline
 
