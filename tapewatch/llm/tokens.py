@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.llm.tables import stored
+
 #: Splits a text into the pieces that a byte-level BPE encodes one by one.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space between two visible characters starts a piece whatever surrounds them.
@@ -238,17 +240,8 @@ def fitting_characters(prefixes: str, budget: int) -> Column:
 
 
 def token_counts(documents: DataFrame, vocabulary: str, limit: int = 1024) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens, over_limit) of every document; a null text counts as empty."""
-    shared = _Shared(documents, vocabulary)
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(shared)
-        for batch in batches:
-            counts = [counter.count(text.as_py() or "") for text in batch["text"]]
-            yield pa.record_batch([batch["doc_id"], batch["n_bytes"], pa.array(counts, pa.int64())],
-                                  names=["doc_id", "n_bytes", "n_tokens"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
-    counted = texts.mapInArrow(work, f"doc_id {kind}, n_bytes long, n_tokens long")
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+    """(doc_id, n_bytes, n_tokens, over_limit) of every document, from its stored prefix counts; a null text counts as empty."""
+    counted = stored(prefix_tokens(documents, vocabulary), "prefix-tokens")
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          F.element_at("prefix_tokens", -1).cast("long").alias("n_tokens")) \
+        .withColumn("over_limit", F.col("n_tokens") > limit)
