@@ -125,6 +125,14 @@ def test_token_counts_of_every_prefix_equal_the_library(spark):
         assert n == max(i for i in range(len(value or "") + 1) if count((value or "")[:i]) <= 4)
 
 
+def test_token_counts_store_every_prefix(spark, monkeypatch):
+    kept, store = [], tokens.stored
+    monkeypatch.setattr(tokens, "stored", lambda df, name: kept.append(store(df, name)) or kept[-1])
+    docs = spark.createDataFrame([(1, "a small text")], "doc_id long, text string")
+    assert tokens.token_counts(docs, vocabulary()).first().n_tokens == 3
+    assert len(kept[0].first().prefix_tokens) == len("a small text") + 1
+
+
 def test_vector_search_finds_nine_in_ten(spark):
     vectors = np.random.default_rng(1).standard_normal((1500, 16))
     data = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [None] * 16)]
