@@ -10,8 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.llm import fluency, language, mixing, nearest, neardup, overlap, pages, pii, tokens, toxicity
-from tapewatch.llm.tables import remainder
+from tapewatch.llm import (centroids, digests, fluency, language, mixing, nearest, neardup, overlap, pages, pii, resampling,
+                           tokens, toxicity)
+from tapewatch.llm.tables import remainder, stored
+from tapewatch.session import run_folder
 
 #: Shares of tokens in the training mix: good documents by language, and what is labelled as poor.
 DOMAIN_TARGETS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.13, "poor": 0.03}
@@ -91,3 +93,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that repeat ten or more consecutive words of a benchmark item."""
     return overlap.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stands for each text, through a digest index that takes in two deliveries.
+
+    The newer half of the documents comes first, so that of equal texts the
+    greatest doc_id stays.
+    """
+    found = stored(digests.text_digests(table(spark, data_dir, "documents")), "text-digests")
+    location = run_folder(spark, "digest-index")
+    index = location.rpartition("/")[2].replace("-", "_")
+    digests.create_index(spark, index, location)
+    middle = found.agg(F.percentile_approx("doc_id", 0.5)).first()[0] or 0
+    newer = F.coalesce(F.col("doc_id") > middle, F.lit(False))
+    for delivery in (newer, ~newer):
+        digests.append_new(found.where(delivery), index)
+    return digests.exact_duplicates(found, stored(digests.kept_texts(found, index), "kept-texts"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like those of the benchmark."""
+    return resampling.importance_sample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings, with their inertia."""
+    return centroids.cluster_vectors(table(spark, data_dir, "embeddings"))
