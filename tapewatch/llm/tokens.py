@@ -5,6 +5,10 @@ compatible with the last token of what lies before it.  So the encoding of each
 prefix extends that of a shorter prefix by one token, and one pass over a text
 gives the token count of all its prefixes.  They answer how many tokens a
 truncated text has and where to cut for a budget, without encoding again.
+
+They are stored as steps: how the count changes with each character, a number
+near zero that takes a few bits on disk.  A word between blanks has the same
+steps in every text, so each worker finds them once.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import ahocorasick
 import numpy as np
@@ -20,14 +25,15 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm.tables import stored
+from tapewatch.llm.words import row_slices, string_buffers
 
 #: Splits a text into the pieces that a byte-level BPE encodes one by one.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space between two visible characters starts a piece whatever surrounds them.
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Word counts that a Python worker keeps, and the longest word it keeps.
-KEPT_WORDS, KEPT_LENGTH = 700_000, 64
+_BLANKS = re.compile(r"\s\s")
+#: Steps of words and of pieces that a Python worker keeps, and the longest it keeps.
+KEPT_WORDS, KEPT_LENGTH = 300_000, 64
 NEVER = 1 << 40
 
 
@@ -77,8 +83,8 @@ class PrefixCounter:
                 self.parts.append(pair)
         self.spines: dict[tuple[int, bool], list[tuple[int, int, int]]] = {}
         self.fits: dict[int, bool] = {}
-        self.pieces = _Learned(lambda piece: self.piece_counts(piece)[-1])
-        self.words = _Learned(lambda word: self._encoded(" " + word))
+        self.pieces = _Learned(self._piece_steps)
+        self.words = _Learned(lambda word: self._plain_steps(" " + word))
         self.ends = ahocorasick.Automaton()
         reachable = [True] * len(self.parts)
         for token, token_id in ids.items():
@@ -139,46 +145,40 @@ class PrefixCounter:
             last[end], counts[end] = token, counts[start] + 1
         return counts
 
-    def _encoded(self, text: str) -> int:
-        return sum(map(self.pieces.__getitem__, PIECES.findall(text)))
-
-    def count(self, text: str) -> int:
-        """The token count of the longest prefix: the whole text."""
-        parts = self.at_special.split(text) if any(s in text for s in self.special) else [text]
-        total = len(parts) - 1
-        for part in parts:
-            first, *rest = SAFE_CUT.split(part)
-            total += self._encoded(first) + sum(map(self.words.__getitem__, rest))
-        return total
-
-    def _plain_prefixes(self, text: str) -> list[int]:
-        """Counts of all character prefixes of a text without special tokens."""
-        out, blank, base = [0], None, 0
-        for piece in PIECES.findall(text):
-            counts, at = self.piece_counts(piece), 0
-            for c in piece:
-                at += len(c.encode("utf-8", "surrogatepass"))
-                out.append(base + counts[at])
-            if len(piece) == 3 and piece in ("'re", "'ve", "'ll"):
-                out[-2] = base + 2  # cut there, it is no contraction but a quote and a letter
+    def _piece_steps(self, piece: str) -> bytes:
+        counts = self.piece_counts(piece)
+        if not piece.isascii():
+            counts = [0, *(counts[at] for at in accumulate(len(c.encode("utf-8", "surrogatepass")) for c in piece))]
+        if piece in ("'re", "'ve", "'ll"):
+            counts[2] = 2  # cut there, it is no contraction but a quote and a letter
+        return bytes([(after - before) & 255 for before, after in pairwise(counts)])
+
+    def _plain_steps(self, text: str) -> bytes:
+        """Steps of a text without special tokens."""
+        pieces = PIECES.findall(text)
+        joined = b"".join(map(self.pieces.__getitem__, pieces))
+        if not _BLANKS.search(text):
+            return joined
+        out, at, blank = bytearray(joined), 0, ""
+        for piece in pieces:
             if blank and piece[0].isspace():  # cut after this blank, it belongs to the white space before it
-                out[-len(piece)] = blank[0] + self.piece_counts(blank[1] + piece[0])[-1]
-            blank = (base, piece) if piece.isspace() else None
-            base += counts[-1]
-        return out
-
-    def prefix_counts(self, text: str) -> np.ndarray:
-        """Token counts of text[:0], text[:1], ... text."""
-        out, at = [0], 0
-        for found in self.at_special.finditer(text):
-            # A special token that is cut short is ordinary text.
-            counts = self._plain_prefixes(text[at: found.end() - 1])
-            whole = self._plain_prefixes(text[at: found.start()])[-1] + 1
-            base, at = out[-1], found.end()
-            out += [base + n for n in counts[1:]] + [base + whole]
-        base = out[-1]
-        out += [base + n for n in self._plain_prefixes(text[at:])[1:]]
-        return np.array(out, np.int32)
+                step = sum(self.pieces[blank + piece[0]]) - sum(self.pieces[blank]) & 255
+                if at + 1 < len(out):
+                    out[at + 1] = out[at + 1] + out[at] - step & 255
+                out[at] = step
+            at, blank = at + len(piece), piece if piece.isspace() else ""
+        return bytes(out)
+
+    def steps(self, text: str) -> bytes:
+        """How the token count changes with each character of text, one signed byte for each."""
+        out, at = [], 0
+        for found in self.at_special.finditer(text) if any(s in text for s in self.special) else ():
+            # A special token that is cut short is ordinary text; its last character makes it one token.
+            cut, before = self._plain_steps(text[at: found.end() - 1]), self._plain_steps(text[at: found.start()])
+            out += [cut, bytes([sum(before) + 1 - sum(cut) & 255])]
+            at = found.end()
+        first, *rest = SAFE_CUT.split(text[at:])
+        return b"".join([*out, self._plain_steps(first), *map(self.words.__getitem__, rest)])
 
 
 _counters: dict[int, PrefixCounter] = {}
@@ -208,40 +208,56 @@ class _Shared:
         return self.broadcast.value
 
 
-def prefix_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, text, prefix_tokens): entry i of prefix_tokens is the token count of the first i characters.
+def token_steps(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """(doc_id, n_bytes, n_tokens, token_steps) of every document; a null text counts as empty.
 
-    A null text counts as empty.  vocabulary is the path of a byte-level BPE file.
+    Entry i of token_steps is what character i adds to the token count of the
+    text before it; it is negative where the character completes a longer token.
+    vocabulary is the path of a byte-level BPE file.
     """
     shared = _Shared(documents, vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(shared)
         for batch in batches:
-            for i in range(batch.num_rows):  # one row at a time: its counts may be much larger than its text
-                row = batch.slice(i, 1)
-                counts = counter.prefix_counts(row["text"][0].as_py() or "")
-                yield pa.record_batch([row["doc_id"], row["text"], pa.array([counts], pa.list_(pa.int32()))],
-                                      names=["doc_id", "text", "prefix_tokens"])
+            for lo, hi in row_slices(batch["text"]):
+                texts = batch["text"][lo:hi]
+                found = [counter.steps(x.as_py() or "") for x in texts]
+                ends = np.cumsum([0, *map(len, found)])
+                steps = np.frombuffer(b"".join(found), np.int8)
+                totals = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])[ends]
+                yield pa.record_batch([batch["doc_id"][lo:hi], pa.array(np.diff(string_buffers(texts)[0])), pa.array(np.diff(totals)),
+                                       pa.ListArray.from_arrays(ends.astype(np.int32), steps)],
+                                      names=["doc_id", "n_bytes", "n_tokens", "token_steps"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(work, f"doc_id {kind}, text string, prefix_tokens array<int>")
+    return documents.select("doc_id", "text").mapInArrow(
+        work, f"doc_id {kind}, n_bytes long, n_tokens long, token_steps array<tinyint>")
+
+
+def prefix_tokens(steps: str) -> Column:
+    """Token counts of all prefixes, the empty one first, from a column of token steps."""
+    none = F.array(F.lit(0))
+    return F.aggregate(steps, none, lambda counts, step: F.concat(counts, F.array(F.element_at(counts, -1) + step)))
 
 
-def tokens_before(prefixes: str, characters: Column) -> Column:
+def tokens_before(steps: str, characters: Column) -> Column:
     """Token count of a text cut after so many characters."""
-    return F.element_at(prefixes, F.least(characters.cast("int"), F.size(prefixes) - 1) + 1)
+    return F.aggregate(F.slice(steps, F.lit(1), characters.cast("int")), F.lit(0), lambda n, step: n + step)
 
 
-def fitting_characters(prefixes: str, budget: int) -> Column:
+def fitting_characters(steps: str, budget: int) -> Column:
     """Length of the longest prefix with at most ``budget`` tokens."""
-    fits = F.reverse(F.transform(prefixes, lambda n: n <= budget))
-    return F.size(prefixes) - F.array_position(fits, True).cast("int")
+    at = F.struct(F.lit(0).alias("length"), F.lit(0).alias("tokens"), F.lit(0).alias("fits"))
+
+    def extend(s: Column, step: Column) -> Column:
+        length, tokens = s["length"] + 1, s["tokens"] + step
+        return F.struct(length.alias("length"), tokens.alias("tokens"), F.when(tokens <= budget, length).otherwise(s["fits"]).alias("fits"))
+
+    return F.aggregate(steps, at, extend, lambda s: s["fits"])
 
 
 def token_counts(documents: DataFrame, vocabulary: str, limit: int = 1024) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens, over_limit) of every document, from its stored prefix counts; a null text counts as empty."""
-    counted = stored(prefix_tokens(documents, vocabulary), "prefix-tokens")
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                          F.element_at("prefix_tokens", -1).cast("long").alias("n_tokens")) \
-        .withColumn("over_limit", F.col("n_tokens") > limit)
+    """(doc_id, n_bytes, n_tokens, over_limit, token_steps) of every document; see ``token_steps``."""
+    return token_steps(documents, vocabulary).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"),
+                                                     "token_steps")

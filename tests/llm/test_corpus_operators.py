@@ -116,21 +116,16 @@ def test_token_counts_of_every_prefix_equal_the_library(spark):
     parts = ["foo", "  bar", " ", "\n", "'ll", "'re", "don't", "<|endoftext|>", "<|endo", "é", "日本", "😀", "123", "a" * 40]
     texts = ["".join(RNG.choice(parts) for _ in range(RNG.randint(0, 8))) for _ in range(60)] + [None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in tokens.prefix_tokens(docs, vocabulary()).collect():
-        value = row.text or ""
-        assert row.prefix_tokens == [count(value[:i]) for i in range(len(value) + 1)]
-    assert {r.doc_id: r.n_tokens for r in tokens.token_counts(docs, vocabulary()).collect()} == {i: count(t or "") for i, t in enumerate(texts)}
-    fit = tokens.prefix_tokens(docs, vocabulary()).select("text", tokens.fitting_characters("prefix_tokens", 4).alias("n"))
-    for value, n in fit.collect():
-        assert n == max(i for i in range(len(value or "") + 1) if count((value or "")[:i]) <= 4)
-
-
-def test_token_counts_store_every_prefix(spark, monkeypatch):
-    kept, store = [], tokens.stored
-    monkeypatch.setattr(tokens, "stored", lambda df, name: kept.append(store(df, name)) or kept[-1])
-    docs = spark.createDataFrame([(1, "a small text")], "doc_id long, text string")
-    assert tokens.token_counts(docs, vocabulary()).first().n_tokens == 3
-    assert len(kept[0].first().prefix_tokens) == len("a small text") + 1
+    counted = tokens.token_counts(docs, vocabulary()).withColumns({
+        "prefixes": tokens.prefix_tokens("token_steps"), "fit": tokens.fitting_characters("token_steps", 4),
+        "five": tokens.tokens_before("token_steps", F.lit(5))})
+    for row in counted.collect():
+        value = texts[row.doc_id] or ""
+        want = [count(value[:i]) for i in range(len(value) + 1)]
+        assert row.prefixes == want and len(row.token_steps) == len(value)
+        assert (row.n_tokens, row.n_bytes) == (want[-1], len(value.encode()))
+        assert row.fit == max(i for i, n in enumerate(want) if n <= 4)
+        assert row.five == want[min(5, len(value))]
 
 
 def test_vector_search_finds_nine_in_ten(spark):
