@@ -1,18 +1,21 @@
 """Personal data in texts: fixed formats, and what contexts reveal beyond them.
 
 Well-formed e-mail addresses, IP addresses, card and phone numbers are found by
-their format.  They are also the seeds of a bootstrap: the words before a seed
-make a pattern, and patterns and the shapes of the values that they precede form
+their format.  They are also the seeds of a bootstrap: the words next to a seed
+make patterns, and patterns and the shapes of the values that they stand by form
 a graph.  Patterns and shapes score each other in turn.  What stands in a
-pattern that is nearly always followed by one kind is then taken for that kind,
-though its format alone would not tell.
+pattern that nearly always goes with one kind is then taken for that kind,
+though its format alone would not tell.  Secrets, such as access tokens, have no
+format of their own: long hexadecimal values that a text assigns to a name are
+their seeds, and count as secrets only where the name proves to be a pattern.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
+import string
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm.tables import stored
 
-KINDS = "email", "ip", "card", "phone"
-#: Seeds that a pattern needs, the share of one kind from which it is trusted, and rounds of scoring.
+KINDS = "email", "ip", "card", "phone", "secret"
+SECRET = KINDS.index("secret")
+#: Different seeds that a pattern needs, the share of one kind from which it is trusted, and rounds of scoring.
 LEAST_SEEDS, TRUST, ROUNDS = 8, 0.9, 3
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -29,15 +33,17 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Other words that look like an identifier: they hold an @ or at least four digits.
-_WORD = r"(?=\S*@|(?:[^\s0-9]*[0-9]){4})\S{5,64}(?!\S)"
-#: Groups of digits with a blank, dot, dash or brackets between them, up to the end of a word.
-_GROUPS = r"[\"'{<]*+([(\[]?[0-9]++(?:[)\]]?+[\x20.-]?+[(\[]?+[0-9]++)++)(?=[.,;:!?\"')\]}>]*+(?!\S))"
-_LOOSE = re.compile(rf"(?<!\S)(?:{_GROUPS}|{_WORD})")
+#: Words with a digit or an @, and those that are groups of digits.
+_MARKED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+_NUMBER = re.compile(r"[+0-9()\[\].-]++")
+#: What may stand between two groups of one number.
+_GAPS = {" ", ") ", " (", "] ", " ["}
+_LETTERS = re.compile(r"[^\W_]++")
+_HEX = re.compile(r"(?=[0-9]*+[A-Fa-f])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,}+")
 _EDGES = ".,;:!?\"'()[]{}<>*#$%&|"
 
 SPANS = "array<struct<kind:int,start:int,end:int>>"
-MENTIONS = "array<struct<kind:int,start:int,end:int,pattern:string,shape:string>>"
+MENTIONS = "array<struct<kind:int,start:int,end:int,patterns:array<string>,shape:string,value:long>>"
 
 
 def _luhn(digits: str) -> bool:
@@ -78,57 +84,95 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _shape(value: str) -> str:
-    """The value with runs of letters as a and digits as 0, so that like values share a shape."""
-    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", value))
+    """The value with runs of letters as a and digits as 0, so that like values share a shape; one shape for all long ones."""
+    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", value)) if len(value) <= 64 else "long"
 
 
-def _pattern(text: str, start: int) -> str:
-    """The two words before a position, in lower case and without punctuation."""
-    words = text[max(0, start - 80): start].split()[-2:]
-    return " ".join(w.strip(_EDGES).lower() for w in words) if len(words) == 2 else ""
+def _words(text: str, at: int, n: int) -> list[str]:
+    """Up to n runs of letters and digits from a position on, in lower case and with digits as 0."""
+    out = []
+    while len(out) < n and (m := _LETTERS.search(text, at)) is not None:
+        out.append(re.sub(r"[0-9]", "0", m.group().lower()))
+        at = m.end()
+    return out
 
 
-def mentions(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
-    """Seeds and loose candidates with their pattern and shape; a candidate has no kind and overlaps no seed."""
-    out = [(kind, start, end, _pattern(text, start), _shape(text[start:end])) for kind, start, end in base]
-    taken = sorted((start, end) for _, start, end in base)
-    k = 0
-    for m in _LOOSE.finditer(text):
-        value = m[1] or m.group()
-        if not (m[1] and re.match(r"[(\[][0-9]+[)\]]", value)):  # brackets around the first group are part of a number
-            value = value.strip(_EDGES)
-        start = m.start() + m.group().find(value)
-        while k < len(taken) and taken[k][1] <= start:
+def _patterns(text: str, backwards: str, start: int, end: int) -> list[str]:
+    """The two words before a value, the one before it and the one after it, with _ in the place of the value."""
+    before = [w[::-1] for w in _words(backwards, len(text) - start, 2)]
+    return [" ".join([*before[n::-1], "_"]) for n in range(len(before))] + [f"_ {w}" for w in _words(text, end, 1)]
+
+
+def candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of values that may identify someone: with an @ or at least four digits, and outside the spans taken.
+
+    Groups of digits with single blanks between them are one value.  Of an
+    assignment in one word, such as id=4711, the value is what is assigned.
+    """
+    def whole(lo: int, hi: int) -> Iterator[tuple[int, int]]:
+        value = text[lo:hi]
+        if len(value) >= 5 and ("@" in value or sum(map(value.count, string.digits)) >= 4):
+            yield lo - (")" in value and text[max(0, lo - 1): lo] == "("), hi
+
+    taken = sorted(taken)
+    k, run = 0, None
+    for m in _MARKED.finditer(text):
+        word = m.group()
+        hi = m.start() + len(word.rstrip(_EDGES))
+        lo = max(m.start(), text.rfind("=", m.start(), hi) + 1)
+        lo += len(text[lo:hi]) - len(text[lo:hi].lstrip(_EDGES))
+        while k < len(taken) and taken[k][1] <= lo:
             k += 1
-        if len(value) >= 5 and (not m[1] or sum(map(str.isdigit, value)) >= 4) and (k == len(taken) or taken[k][0] >= start + len(value)):
-            out.append((None, start, start + len(value), _pattern(text, start), _shape(value)))
-    return [m for m in out if m[3].strip()]
+        free = lo < hi and (k == len(taken) or taken[k][0] >= hi)
+        number = free and _NUMBER.fullmatch(text, lo, hi) is not None
+        if number and run and text[run[1]: lo] in _GAPS:
+            run = run[0], hi
+            continue
+        if run:
+            yield from whole(*run)
+        run = (lo, hi) if number else None
+        if free and not number:
+            yield from whole(lo, hi)
+    if run:
+        yield from whole(*run)
+
+
+def mentions(text: str, base: list[tuple[int, int, int]]) -> list[tuple]:
+    """(kind, start, end, patterns, shape, value) of seeds and candidates; a candidate that is no seed has no kind."""
+    out = list(base)
+    for start, end in candidates(text, [s[1:] for s in base]):
+        assigned = text[max(0, start - 4): start].rstrip(" \"'")[-1:] in ("=", ":") and _HEX.fullmatch(text, start, end)
+        out.append((SECRET if assigned else None, start, end))
+    backwards = text[::-1] if out else ""
+    return [(kind, start, end, _patterns(text, backwards, start, end), _shape(text[start:end]), crc32(text[start:end].encode()))
+            for kind, start, end in out]
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spans, found = (pa.list_(pa.struct([(n, pa.int32()) for n in ("kind", "start", "end")])),
-                    pa.list_(pa.struct([*((n, pa.int32()) for n in ("kind", "start", "end")),
-                                        ("pattern", pa.string()), ("shape", pa.string())])))
+    place = [(n, pa.int32()) for n in ("kind", "start", "end")]
+    spans = pa.list_(pa.struct(place))
+    found = pa.list_(pa.struct([*place, ("patterns", pa.list_(pa.string())), ("shape", pa.string()), ("value", pa.int64())]))
     for batch in batches:
         base, near = [], []
         for value in batch["text"]:
             text = value.as_py() or ""
             own = base_spans(text)
             base.append([dict(zip(("kind", "start", "end"), s)) for s in own])
-            near.append([dict(zip(("kind", "start", "end", "pattern", "shape"), m)) for m in mentions(text, own)])
+            near.append([dict(zip(("kind", "start", "end", "patterns", "shape", "value"), m)) for m in mentions(text, own)])
         yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(base, spans), pa.array(near, found)],
                               names=["doc_id", "text_hash", "base", "mentions"])
 
 
 def trusted_patterns(found: DataFrame) -> DataFrame:
-    """(pattern, kind) of the patterns that nearly always precede one kind.
+    """(pattern, found_kind, score) of the patterns that nearly always go with one kind.
 
-    found has a row for each mention: kind (null for a candidate), pattern and
-    shape.  A pattern's score for a kind is the mean over its mentions, where a
-    seed counts 1 for its own kind and a candidate counts its shape's score.  A
-    shape's score is the mean score of the patterns it appears in.
+    found has a row for each mention and pattern: pattern, shape, value and kind
+    (null for a candidate).  A value counts once for a pattern, however often
+    copies of a text repeat it.  A pattern's score for a kind is the mean over
+    its values, where a seed counts 1 for its own kind and a candidate counts its
+    shape's score.  A shape's score is the mean score of the patterns it appears in.
     """
-    edges = found.groupBy("pattern", "shape", "kind").agg(F.count("*").alias("n"))
+    edges = found.select("pattern", "shape", "kind", "value").distinct().groupBy("pattern", "shape", "kind").agg(F.count("*").alias("n"))
     seeded = edges.where("kind is not null").groupBy("pattern").agg(F.sum("n").alias("seeds")).where(f"seeds >= {LEAST_SEEDS}")
     edges = stored(edges.join(seeded, "pattern"), "pattern-edges")
     kinds = F.explode(F.array(*[F.lit(k) for k in range(len(KINDS))])).alias("as_kind")
@@ -143,7 +187,7 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
         patterns = scored.groupBy("pattern", "as_kind").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("score"))
         shapes = stored(graph.join(patterns, ["pattern", "as_kind"]).groupBy("shape", "as_kind")
                         .agg((F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("shape_score")), "shape-scores")
-    return patterns.where(F.col("score") >= TRUST).select("pattern", F.col("as_kind").alias("found_kind"))
+    return patterns.where(F.col("score") >= TRUST).select("pattern", F.col("as_kind").alias("found_kind"), "score")
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -151,13 +195,16 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
     base holds the well-formed identifiers, spans also those that their context
     reveals: kind (place in KINDS), start and end in code points, by kind and start.
+    A value in patterns of several kinds has that of the best.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
     found = stored(texts.mapInArrow(_find, f"doc_id {kind}, text_hash long, base {SPANS}, mentions {MENTIONS}"), "mentions")
-    each = found.select("doc_id", "text_hash", F.explode("mentions").alias("m")).select("doc_id", "text_hash", "m.*")
-    more = each.where("kind is null").join(trusted_patterns(each), "pattern").distinct() \
-        .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(F.col("found_kind").alias("kind"), "start", "end")).alias("more")) \
+    each = found.select("doc_id", "text_hash", F.explode("mentions").alias("m")).select("doc_id", "text_hash", "m.*") \
+        .withColumn("pattern", F.explode("patterns"))
+    more = each.where(f"kind is null or kind = {SECRET}").join(trusted_patterns(each), "pattern") \
+        .groupBy("doc_id", "text_hash", "start", "end").agg(F.max(F.struct("score", "found_kind"))["found_kind"].alias("kind")) \
+        .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more")) \
         .select(F.col("doc_id").alias("d"), F.col("text_hash").alias("t"), "more")
     joined = found.join(more, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("t")), "left")
     spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPANS))))
@@ -172,7 +219,7 @@ def written(spans: str):
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
     """doc_id, the number of well-formed identifiers of each kind, a digest of where they are, and all spans."""
-    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = {k})) as long)").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = {k})) as long)").alias(f"n_{name}") for k, name in enumerate(KINDS[:SECRET])]
     return personal_data(documents).select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"),
                                            written("spans").alias("spans"))
 
@@ -192,7 +239,7 @@ def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """All columns of documents, with [EMAIL], [IP], [CARD] or [PHONE] in the place of personal data."""
+    """All columns of documents, with [EMAIL], [IP], [CARD], [PHONE] or [SECRET] in the place of personal data."""
     own = documents.select([F.col(f"`{c}`") for c in documents.columns])
     spans = personal_data(documents).where("size(spans) > 0").dropDuplicates(["doc_id", "text_hash"]) \
         .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))

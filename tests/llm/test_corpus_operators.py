@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -209,6 +211,29 @@ def test_personal_data_by_format_and_by_context(spark):
     assert masked[54] == "please call us at [PHONE]." and masked[55] == "please call us at [PHONE] today"
 
 
+def test_secrets_are_found_where_a_name_proves_to_precede_them(spark):
+    # All tokens are made up.
+    digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    docs = [(i, f'{text(3)} token = "{digest(i)}" {text(3)}') for i in range(10)]
+    docs += [(20, 'my token = "abcd-1234-wxyz" ok'), (21, f"commit {digest(21)} of today"), (22, "TOKEN=zz99zz99 ok")]
+    docs += [(30 + i, f'{text(2)} once = "{digest(50)}"') for i in range(20)]  # copies of one value prove nothing
+    got = {r.doc_id: r.spans for r in pii.personal_data_report(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, value in docs[:10]:
+        start = value.index('"') + 1
+        assert got[i] == f"secret:{start}:{start + 40}"
+    assert got[20] == "secret:12:26" and got[21] == "" and got[22] == "secret:6:14"
+    assert not any(got[30 + i] for i in range(20))
+
+
+def test_personal_data_in_long_odd_texts_takes_linear_time():
+    odd = ["1 " * 250_000 + "x", "12-34 " * 80_000 + "a", "9" * 500_000, "a" * 500_000 + "1", "= " * 250_000 + "12345", "a@" * 200_000,
+           "( " * 250_000, "(5) " * 120_000, "1.2.3." * 80_000]
+    started = time.monotonic()
+    for value in odd:
+        pii.mentions(value, pii.base_spans(value))
+    assert time.monotonic() - started < 30
+
+
 def test_mixing_meets_its_targets(spark):
     letters = {"left": "abcde", "right": "vwxyz"}
     make = lambda side, n: " ".join("".join(RNG.choice(letters[side]) for _ in range(5)) for _ in range(n))
@@ -303,5 +328,5 @@ def test_well_formed_identifiers_equal_a_plain_regex_search():
     parts = ["a.b", "@", "c-d", ".", "x", "1", "255", "256", "0001", "+", "+1 (555) 010-0199", " ", "-", "4111111111111111", "é", "\n", "10.2.3.4"]
     for _ in range(4000):
         value = "".join(RNG.choice(parts) for _ in range(RNG.randint(1, 12)))
-        want = [(k, m.start(), m.end()) for k, kind in enumerate(pii.KINDS) for m in re.finditer(plain[kind], value) if valid(kind, m.group())]
+        want = [(k, m.start(), m.end()) for k, kind in enumerate(pii.KINDS[:4]) for m in re.finditer(plain[kind], value) if valid(kind, m.group())]
         assert pii.base_spans(value) == want, value
