@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,7 +30,8 @@ BESIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs co
                    "disclaimer footer header menu modal nav navbar navigation newsletter notice popup promo related "
                    "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>", re.S)
+#: A comment, a declaration or a tag.  A tag ends before the next "<" outside quotes, so no part of a broken page is read for every tag.
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\"<>])*+)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -107,12 +109,14 @@ def blocks(page: str) -> list[Block]:
     A wrapper that holds the first article or main element is not beside it;
     later articles in a named wrapper are comments or teasers.
     """
-    out: list[tuple[Block, frozenset[int]]] = []
+    out: list[tuple[Block, int]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool, bool, bool, frozenset[int]]] = []  # name, silent, beside, article, named wrappers
+    opened: list[tuple[str, bool, bool, bool, int]] = []  # name, silent, beside, article, innermost named wrapper
+    names: Counter[str] = Counter()  # of the opened elements
     outermost: set[str] = set()
-    layout: set[int] = set()
-    nothing = "", False, False, False, frozenset()
+    around = [0]  # the named wrapper around each named wrapper; 0 is none
+    layout = {0}  # named wrappers that hold an article, and so do all around them
+    nothing = "", False, False, False, 0
     linked, links = 0, 0
 
     def add(raw: str) -> None:
@@ -126,8 +130,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         words = html.unescape("".join(parts)).split()
         if words:
-            _, _, beside, article, wrappers = opened[-1] if opened else nothing
-            out.append((Block(" ".join(words), len(words), linked / len(words), int(beside), int(article)), wrappers))
+            _, _, beside, article, wrapper = opened[-1] if opened else nothing
+            out.append((Block(" ".join(words), len(words), linked / len(words), int(beside), int(article)), wrapper))
         parts.clear()
         linked = 0
 
@@ -145,9 +149,11 @@ def blocks(page: str) -> list[Block]:
         if m[1]:
             if name == "a":
                 links = max(0, links - 1)
-            if any(o[0] == name for o in opened):
-                while opened.pop()[0] != name:
-                    pass
+            while names[name]:
+                last = opened.pop()[0]
+                names[last] -= 1
+                if last == name:
+                    break
         elif name == "a":
             links += 1
         elif name in RAW:
@@ -156,19 +162,25 @@ def blocks(page: str) -> list[Block]:
         elif name not in VOID and (name in BLOCKS or name in BESIDE or name in SILENT or m[3]):
             if name == "p" and opened and opened[-1][0] == "p":
                 opened.pop()  # a paragraph ends where the next begins
-            _, silent, beside, article, wrappers = opened[-1] if opened else nothing
+                names["p"] -= 1
+            _, silent, beside, article, wrapper = opened[-1] if opened else nothing
             starts = name in ("article", "main")
             if starts and not beside and name not in outermost:
                 outermost.add(name)
-                layout |= wrappers
+                holder = wrapper
+                while holder not in layout:
+                    layout.add(holder)
+                    holder = around[holder]
             # The header of an article holds its headline.
             apart = name in BESIDE and not (name == "header" and article)
             if name not in ("html", "body") and not starts and _names_beside(m[3], article):
-                wrappers = wrappers | {m.start()}
-            opened.append((name, silent or name in SILENT, beside or apart, article or starts, wrappers))
+                around.append(wrapper)
+                wrapper = len(around) - 1
+            opened.append((name, silent or name in SILENT, beside or apart, article or starts, wrapper))
+            names[name] += 1
     add(page[at:])
     flush()
-    return [block._replace(beside=int(block.beside or not wrappers <= layout)) for block, wrappers in out]
+    return [block._replace(beside=int(block.beside or wrapper not in layout)) for block, wrapper in out]
 
 
 def main_text(page: str | None) -> str:

@@ -257,6 +257,15 @@ def test_main_text_of_a_page():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+def test_broken_pages_take_linear_time():
+    started = time.monotonic()
+    for page in ["<a " * 350_000, '<a b="' * 150_000, "<!x" * 350_000, "</b>" * 50_000, '<div class="menu">' * 100_000,
+                 '<div class="menu">' * 50_000 + "</b><i>x" * 50_000, "<p>x" * 100_000, "<script>" * 100_000]:
+        pages.main_text(page)
+    assert time.monotonic() - started < 40
+    assert pages.main_text('<div class="ad">' * 3000 + "<article><p>Some words here.</p></article>") == "Some words here."
+
+
 def test_layout_names_do_not_hide_an_article():
     words = "One two three four five six."
     page = f"""<div class="with-sidebar"><article><div class="entry-header"><h1>Head</h1></div><p>{words}</p>
