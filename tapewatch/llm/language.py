@@ -9,13 +9,13 @@ word by word.  A document's language is the one with most of its words.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from tapewatch.llm.tables import labelled_texts
@@ -27,7 +27,7 @@ TRAINING_ROWS, SEQUENCES = 200, 1500
 WINDOW, KEPT_WORDS = 64, 600_000
 BUCKETS, MOST_FEATURES = 1 << 15, 28
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}++")
 
 
 def word_features(word: str) -> list[int]:

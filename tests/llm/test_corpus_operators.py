@@ -154,8 +154,8 @@ def test_languages_of_held_out_and_mixed_texts():
     make = lambda lang, n: " ".join(word(lang) for _ in range(n))
     model = language.LanguageModel([(make(lang, 80), lang) for lang in letters for _ in range(30)])
     texts = [make(lang, 30) for lang in letters for _ in range(20)]
-    names, scores = model.predict(texts + [None, "", "12 !"])
-    assert names == ["xa"] * 20 + ["xb"] * 20 + ["und"] * 3 and scores.min() >= 0 and scores.max() <= 1
+    names, scores = model.predict(texts + [None, "", "12 !", "½ ² Ⅳ"])
+    assert names == ["xa"] * 20 + ["xb"] * 20 + ["und"] * 4 and scores.min() >= 0 and scores.max() <= 1
     _, found = model.word_probabilities([make("xa", 20) + " " + make("xb", 20)])
     assert (found.argmax(axis=1) == [0] * 20 + [1] * 20).mean() > 0.9
 
