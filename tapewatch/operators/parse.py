@@ -49,6 +49,7 @@ def classify_trades(messages: DataFrame) -> DataFrame:
     quantity = to_decimal(nth_field(v, 8), 16, 4)
     return messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value",
+        nth_field(v, 1).alias("sec_code"),
         nth_field(v, 3).alias("account"),
         nth_field(v, 4).alias("side"),
         price.alias("price"),
@@ -71,9 +72,9 @@ def classify_quotes(messages: DataFrame) -> DataFrame:
     )
 
 
-def _valid_trades(classified: DataFrame, dedupe: bool) -> DataFrame:
+def _valid_trades(classified: DataFrame, dedupe: bool, *more: str) -> DataFrame:
     valid = classified.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "ts", "account", "side", "price", "quantity")
+        "topic", "partition", "offset", "ts", *more, "account", "side", "price", "quantity")
     if dedupe:
         valid = valid.distinct()
     return valid.withColumn("amount", trade_amount(F.col("price"), F.col("quantity")))
@@ -100,6 +101,11 @@ def parse_trades(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return _valid_trades(classify_trades(messages), dedupe)
 
 
+def parse_security_trades(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """As ``parse_trades``, with the security code, verbatim, as sec_code."""
+    return _valid_trades(classify_trades(messages), dedupe, "sec_code")
+
+
 def trade_rejects(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Trade records that fail parsing, with the first reason that applies."""
     return _rejects(classify_trades(messages), dedupe)
