@@ -456,6 +456,19 @@ FROM (SELECT topic, "partition", "offset", value FROM trade_messages
 
 ARCHIVE_REPLAY_SQL = ARCHIVE_STREAM_SQL
 
+# A record lands on the first day if its partition then held one stamped before midnight at its offset or behind it.
+ARCHIVE_DAILY_LANDING_SQL = """
+WITH records AS (
+  SELECT topic, "partition", "offset", value, "timestamp" FROM trade_messages
+  UNION ALL SELECT topic, "partition", "offset", value, "timestamp" FROM quote_messages
+), days AS (
+  SELECT *, max("offset") FILTER (WHERE epoch_us("timestamp") < epoch_us(TIMESTAMP '2026-03-05 16:00:00'))
+            OVER (PARTITION BY topic, "partition") AS last_held FROM records
+)
+SELECT DISTINCT topic, "partition", "offset", coalesce(value, '') AS value,
+       CASE WHEN "offset" <= last_held THEN '2026-03-05' ELSE '2026-03-06' END AS trad_date
+FROM days"""
+
 # Published feed lines as the archive returns them.
 FEED_ARCHIVE_ROUND_TRIP_SQL = """
 SELECT CASE WHEN starts_with(file_name, 'xfer_') THEN 'trade_transfer' ELSE 'quote_snapshot' END AS topic,
