@@ -9,7 +9,9 @@ with the batch job over the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapewatch.config import SlidingWindow, Tiers, VolatilityTiers
@@ -84,6 +86,38 @@ def test_buy_sell_tick_stream_equals_batch(spark, tmp_path):
     assert got.select(*want.columns).exceptAll(want).count() == 0
 
 
+@pytest.mark.parametrize("tick_s", [1, 7])
+def test_time_blocks_equal_batch_over_their_edges(spark, tmp_path, monkeypatch, tick_s):
+    monkeypatch.setattr(state, "BLOCK_S", 20)
+    rng = random.Random(tick_s)
+    rows = [trade(i, rng.choice([rng.uniform(0, 90), 20 * rng.randint(0, 12), rng.uniform(200, 240)]), rng.choice("AAB"), rng.choice("BSC"),
+                  "1.25", rng.randint(-3, 9)) for i in range(120)]
+    tiers, session = Tiers(5, 20, 30), monitors.stream_session(spark)
+    for name, stream, want in (
+            ("monitor", lambda s: state.buy_sell_monitor_stream(s, None, 15, tiers), lambda t: trailing.buy_sell_monitor(t, 15, tiers)),
+            ("ticks", lambda s: state.buy_sell_tick_stream(s, None, 15, tiers, tick_s), lambda t: trailing.buy_sell_ticks(t, 15, tiers, tick_s))):
+        folder = tmp_path / name
+        given = run_in_two_parts(session, folder, rows[:50], rows[50:], lambda s: (stream(s), state.buy_sell_writer(str(folder / "out"), False)))
+        got, batch = common.read_batches(spark, str(folder / "out" / "rows")), want(parse.parse_trades(given))
+        assert sorted(got.select(*batch.columns).collect()) == sorted(batch.collect())
+        # Once reported, a block leaves nothing in the saved state.
+        left = session.read.format("statestore").option("stateVarName", "trades").load(str(folder / "checkpoint"))
+        assert left.count() == 0
+
+
+def test_only_blocks_behind_the_watermark_are_read(spark, tmp_path):
+    session, topic, checkpoint = monitors.stream_session(spark), str(tmp_path / "topic"), str(tmp_path / "checkpoint")
+    # Blocks of 900 s; the last trade moves the watermark to 1,800 s.
+    for rows in ([trade(1, 100, "A", "B", 1, 1), trade(2, 1000, "A", "B", 1, 1), trade(3, 2000, "A", "B", 1, 1)],
+                 [trade(4, 1800 + 3 * 3600, "A", "B", 1, 1)], [trade(5, 1800 + 3 * 3600, "A", "B", 1, 1)]):
+        session.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        stream = state.buy_sell_monitor_stream(read_file_topic(session, topic, 1), None, 180, Tiers(1, 2, 3))
+        common.run_to_end(common.start(stream, checkpoint, state.buy_sell_writer(str(tmp_path / "out"), False), {"availableNow": True}))
+    assert [r.offset for r in common.read_batches(spark, str(tmp_path / "out" / "rows")).orderBy("offset").collect()] == [1, 2]
+    held = session.read.format("statestore").option("stateVarName", "trades").load(checkpoint)
+    assert {r[0] for r in held.select("list_element.offset").collect()} == {3, 4, 5}
+
+
 def test_volatility_stream_equals_batch(spark, tmp_path):
     out = str(tmp_path / "out")
     tiers = VolatilityTiers(Tiers("0.02", "0.04", "0.06"), Tiers("0.05", "0.2", "0.4"))
