@@ -85,8 +85,9 @@ def trade_line_time(line) -> F.Column:
 def archive_file_topics(spark: SparkSession, topic_root: str, out_root: str, checkpoint: str,
                         trad_date: str) -> None:
     """Archive both published topics of ``topic_root`` until caught up."""
-    stream = topics.read_file_topic_with_name(spark, topic_root, feed.TRADE_TOPIC).unionByName(
-        topics.read_file_topic_with_name(spark, topic_root, feed.QUOTE_TOPIC)
+    session = common.state_session(spark)
+    stream = topics.read_file_topic_with_name(session, topic_root, feed.TRADE_TOPIC).unionByName(
+        topics.read_file_topic_with_name(session, topic_root, feed.QUOTE_TOPIC)
     )
     query = common.start(common.all_records(stream), checkpoint, arch.archive_writer(out_root, trad_date),
                          {"availableNow": True})

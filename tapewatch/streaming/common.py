@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import STREAM_WATERMARK
 from ..sources.topics import drop_markers
+from .redelivery import unseen_records
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -25,12 +26,20 @@ def event_time_records(envelopes: DataFrame, watermark: str = STREAM_WATERMARK)
 
 
 def all_records(envelopes: DataFrame) -> DataFrame:
-    """Envelopes with redelivered copies removed, never dropping a late record.
+    """Envelopes with redelivered copies removed, never dropping a late record.  Needs a ``state_session``."""
+    return unseen_records(drop_markers(envelopes))
 
-    Without a watermark the seen-record keys stay in the state store (RocksDB
-    on disk); this is the price of accepting records of any lateness.
+
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session for streams with stateful processors, sharing the cluster.
+
+    It uses the RocksDB state store, which the processors require and which
+    keeps large state on local disk.
     """
-    return drop_markers(envelopes.dropDuplicates(RECORD_KEY))
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return session
 
 
 def batch_folder(root: str, batch_id: int) -> str:

@@ -107,7 +107,7 @@ def start_buy_sell_ticks(spark: SparkSession, source: TopicSource, ids: DataFram
 def start_parser(spark: SparkSession, source: TopicSource, kind: str, typed_root: str, quarantine_root: str,
                  checkpoint: str, until_caught_up: bool = False) -> StreamingQuery:
     """Parse a topic into a typed table and a quarantine, each record once."""
-    records = monitors.parse_stream_input(source.read(spark, None, 1))
+    records = monitors.parse_stream_input(source.read(common.state_session(spark), None, 1))
     return common.start(records, checkpoint, monitors.parsed_record_writer(kind, typed_root, quarantine_root),
                         _trigger(1, until_caught_up), name=f"parse_{kind}")
 
@@ -116,7 +116,8 @@ def start_archiver(spark: SparkSession, sources: list[TopicSource], out_root: st
                    trad_date: str, rate_per_partition_s: int = ARCHIVER_RATE,
                    until_caught_up: bool = False) -> StreamingQuery:
     """Archiver: 10 s batches, capped per partition; every record lands once."""
-    streams = [s.read(spark, rate_per_partition_s, 10) for s in sources]
+    session = common.state_session(spark)
+    streams = [s.read(session, rate_per_partition_s, 10) for s in sources]
     both = streams[0]
     for s in streams[1:]:
         both = both.unionByName(s)

@@ -21,7 +21,7 @@ from tapewatch.operators.amounts import amount_alerts
 from tapewatch.sinks import archive as arch
 from tapewatch.sources.tables import ENVELOPE_SCHEMA
 from tapewatch.sources.topics import end_of_input_marker, read_file_topic
-from tapewatch.streaming import common, monitors, state
+from tapewatch.streaming import common, monitors, redelivery, state
 
 BASE = dt.datetime(2026, 3, 5, 1, 30, tzinfo=dt.timezone.utc)
 
@@ -187,6 +187,24 @@ def test_archive_replay_keeps_each_record_once(spark, tmp_path):
                      ("topic=trade_transfer", "segment=0-7-10"), ("topic=trade_transfer", "segment=1-0-1")]
 
 
+def test_seen_offsets_are_kept_as_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(redelivery, "BLOCK_OFFSETS", 100)
+    session, topic, checkpoint = common.state_session(spark), str(tmp_path / "topic"), str(tmp_path / "checkpoint")
+    # In order, with a gap at 50; then late, repeated and new offsets; then everything once more.
+    deliveries = [[*range(0, 50), *range(51, 130)], [50, 7, 7, 129, 130, 131, 140], [*range(0, 132), 140]]
+    for offsets in deliveries:
+        rows = [trade(o, o, "A", "B", 1, 1, partition=p) for o in offsets for p in (0, 1)]
+        session.createDataFrame(rows, ENVELOPE_SCHEMA).repartition(3).write.mode("append").parquet(topic)
+        common.run_to_end(common.start(common.all_records(read_file_topic(session, topic, None)), checkpoint, lambda df, i: df.write.mode(
+            "overwrite").parquet(common.batch_folder(str(tmp_path / "out"), i)), {"availableNow": True}))
+    got = common.read_batches(spark, str(tmp_path / "out"))
+    assert sorted(got.select("partition", "offset").collect()) == [(p, o) for p in (0, 1) for o in [*range(132), 140]]
+    assert got.where("unix_micros(timestamp) <> %d + offset * 1000000" % (BASE.timestamp() * 10 ** 6)).count() == 0
+    seen = session.read.format("statestore").option("stateVarName", "seen").load(checkpoint)
+    assert {(r.partition, r.block, *map(tuple, (r.starts, r.ends))) for r in seen.select("key.*", "value.*").collect()} == {
+        (p, *x) for p in (0, 1) for x in ((0, (0,), (100,)), (1, (100, 140), (132, 141)))}
+
+
 def test_started_jobs_resume_from_their_checkpoint(spark, tmp_path):
     from tapewatch.streaming import jobs
 
