@@ -39,14 +39,15 @@ def lines_containing(lines: DataFrame, text: str, column: str = "line") -> DataF
 def published_records(lines: DataFrame) -> DataFrame:
     """Records that publishing the feed files produces, one per non-blank line.
 
-    The record kind comes from the file name.  Columns: file_name, line_no,
-    topic, key, value.
+    The record kind comes from the file name; a file of neither kind is an
+    error.  Columns: file_name, line_no, topic, key, value.
     """
     is_trade = F.col("file_name").startswith(TRADE_FILE_PREFIX)
     is_quote = F.col("file_name").startswith(QUOTE_FILE_PREFIX)
     fields = split_fields(F.col("line"))
-    topic = F.when(is_trade, F.lit(TRADE_TOPIC)).when(is_quote, F.lit(QUOTE_TOPIC))
+    topic = F.when(is_trade, F.lit(TRADE_TOPIC)).when(is_quote, F.lit(QUOTE_TOPIC)) \
+        .otherwise(F.raise_error(F.concat(F.lit("no topic for feed file "), "file_name")).cast("string"))
     key = F.when(is_trade, field(fields, TRADE_KEY_FIELD)).otherwise(field(fields, QUOTE_KEY_FIELD))
-    return lines.where(~F.col("line").rlike(r"\A\s*\z") & (is_trade | is_quote)).select(
+    return lines.where(~F.col("line").rlike(r"\A\s*\z")).select(
         "file_name", "line_no", topic.alias("topic"), key.alias("key"), F.col("line").alias("value")
     )

@@ -14,6 +14,8 @@ field that is not a plain decimal, or does not fit its type).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,18 +94,14 @@ def _rejects(classified: DataFrame, dedupe: bool) -> DataFrame:
     return rejects.distinct() if dedupe else rejects
 
 
-def parse_trades(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_trades(messages: DataFrame, dedupe: bool = True, more: Sequence[str] = ()) -> DataFrame:
     """Valid trades, one per distinct record.
 
     Columns: topic, partition, offset, ts, account, side, price, quantity,
     amount.  Account and side are verbatim; amount = price x quantity exactly.
+    ``more`` adds sec_code, the security code verbatim, or value, the whole line.
     """
-    return _valid_trades(classify_trades(messages), dedupe)
-
-
-def parse_security_trades(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """As ``parse_trades``, with the security code, verbatim, as sec_code."""
-    return _valid_trades(classify_trades(messages), dedupe, "sec_code")
+    return _valid_trades(classify_trades(messages), dedupe, *more)
 
 
 def trade_rejects(messages: DataFrame, dedupe: bool = True) -> DataFrame:

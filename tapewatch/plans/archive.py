@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import Tiers
 from ..functions.fields import field, split_fields
 from ..operators import feed, parse
 from ..session import run_folder
@@ -69,6 +70,10 @@ def append_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, root, "pass_no file_name line_no topic partition offset key value")
 
 
+#: Tiers for the amounts that a few trade files reach.
+FEED_FILE_TIERS = Tiers(1_000_000, 2_000_000, 5_000_000)
+
+
 def trade_line_time(line) -> F.Column:
     """The trade's local date and time (fields 0 and 5) as an instant; null if unreadable."""
     f = split_fields(line, parse.TRADE_MIN_FIELDS + 1)
@@ -103,10 +108,11 @@ def feed_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_file_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the trade files, then run the deployed amount monitor on the topic.
+    """Publish the trade files, then run the amount monitor on the topic.
 
     Records carry their trade time, so windows follow the trading clock of
-    the files.
+    the files.  Files hold a part of a day's trades, so the tiers are lower than
+    those of the deployed monitor.
     """
     root = run_folder(spark, "feed-file-alerts")
     publish_feed(spark, data_dir, f"{root}/topics", stamp_trade_time=True)
@@ -116,4 +122,4 @@ def feed_file_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", "value", F.lit(feed.TRADE_TOPIC).alias("topic"), "partition", "offset", "timestamp")
     trades = parse.parse_trades(published)
     watched = keep_watched(trades, "account", inputs.account_ids(spark, data_dir))
-    return amount_alerts_for(watched)
+    return amount_alerts_for(watched, tiers=FEED_FILE_TIERS)

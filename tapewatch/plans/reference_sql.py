@@ -105,6 +105,20 @@ SELECT window_end, account, side, amount,
        CAST({_tier('amount', '50000000', '100000000', '300000000')} AS DECIMAL(18,2)) AS threshold
 FROM sliding_amount WHERE amount >= 50000000"""
 
+RESENT_TRADE_ALERTS_SQL = f"""WITH {TRADES_CTE}, {WATCHED_TRADES_CTE},
+lines AS (SELECT w.*, c.value FROM watched_trades w JOIN trade_checked c USING (topic, "partition", "offset")),
+once AS (SELECT account, side, amount, value, min(ts) AS ts FROM lines GROUP BY ALL),
+{_sliding_amount_cte('lines')}, restated AS (WITH {_sliding_amount_cte('once')} SELECT * FROM sliding_amount),
+compared AS (
+  SELECT a.window_end, a.account, a.side, a.amount, coalesce(r.amount, 0) AS restated_amount
+  FROM sliding_amount a LEFT JOIN restated r USING (window_end, account, side)
+)
+SELECT window_end, account, side, amount, restated_amount,
+       CASE WHEN amount >= 50000000 THEN {_tier('amount', '50000000', '100000000', '300000000')} END AS threshold,
+       CASE WHEN restated_amount >= 50000000
+            THEN {_tier('restated_amount', '50000000', '100000000', '300000000')} END AS restated_threshold
+FROM compared WHERE amount <> restated_amount AND greatest(amount, restated_amount) >= 50000000"""
+
 AMOUNT_ALERTS_ALL_ACCOUNTS_SQL = f"""WITH {TRADES_CTE}, {_sliding_amount_cte('trades')}
 SELECT window_end, account, side, amount,
        CAST({_tier('amount', '5000000', '8000000', '10000000')} AS DECIMAL(18,2)) AS threshold
@@ -243,6 +257,9 @@ RUNNING_TURNOVER_SLIDE_COUNT_SQL = _running_sql("slide_count")
 VOLATILITY_ALERTS_SQL = _volatility_sql("cumulative", True)
 VOLATILITY_ALERTS_OVERLAP_SQL = _volatility_sql("overlap", True)
 VOLATILITY_ALERTS_SLIDE_COUNT_SQL = _volatility_sql("slide_count", True)
+VOLATILITY_MODES_STREAM_SQL = f"""
+SELECT 'overlap' AS mode, * FROM ({VOLATILITY_ALERTS_OVERLAP_SQL})
+UNION ALL SELECT 'slide_count', * FROM ({VOLATILITY_ALERTS_SLIDE_COUNT_SQL})"""
 VOLATILITY_ALERTS_ALL_SECURITIES_SQL = _volatility_sql(
     "cumulative", False, amp=("0.20", "0.21", "0.22"), share=("0.05", "0.2", "0.4"))
 

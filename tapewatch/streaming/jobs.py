@@ -76,10 +76,10 @@ def start_amount_monitor(spark: SparkSession, source: TopicSource, ids: DataFram
 
 def start_volatility_monitor(spark: SparkSession, source: TopicSource, ids: DataFrame | None, out_root: str,
                              checkpoint: str, window=DEPLOYED_WINDOW, tiers=DEPLOYED_VOLATILITY_TIERS,
-                             console: bool = True, until_caught_up: bool = False) -> StreamingQuery:
+                             console: bool = True, until_caught_up: bool = False, mode: str = "cumulative") -> StreamingQuery:
     """Volatility monitor: 1 s batches, 10,000 records per partition per second."""
     session = monitors.stream_session(spark)
-    alerts = state.volatility_alert_stream(source.read(session, VOLATILITY_MONITOR_RATE, 1), ids, window, tiers)
+    alerts = state.volatility_alert_stream(source.read(session, VOLATILITY_MONITOR_RATE, 1), ids, window, tiers, mode=mode)
     return common.start(alerts, checkpoint, state.volatility_alert_writer(out_root, console),
                         _trigger(1, until_caught_up), name="volatility_monitor")
 

@@ -118,7 +118,8 @@ def test_only_blocks_behind_the_watermark_are_read(spark, tmp_path):
     assert {r[0] for r in held.select("list_element.offset").collect()} == {3, 4, 5}
 
 
-def test_volatility_stream_equals_batch(spark, tmp_path):
+@pytest.mark.parametrize("mode, alerts", [("cumulative", 2), ("overlap", 3), ("slide_count", 3)])
+def test_volatility_stream_equals_batch(spark, tmp_path, mode, alerts):
     out = str(tmp_path / "out")
     tiers = VolatilityTiers(Tiers("0.02", "0.04", "0.06"), Tiers("0.05", "0.2", "0.4"))
     qs = [quote(1, 0.5, 100, "10.0"), quote(2, 1.5, 100, "10.5"), quote(3, 2.5, 200, "10.0"),
@@ -126,12 +127,12 @@ def test_volatility_stream_equals_batch(spark, tmp_path):
     w = SlidingWindow(2, 1)
     session = monitors.stream_session(spark)
     rows = run_in_two_parts(session, tmp_path, qs[:2], qs[2:], lambda s: (
-        state.volatility_alert_stream(s, None, w, tiers), state.volatility_alert_writer(out, False)))
+        state.volatility_alert_stream(s, None, w, tiers, mode=mode), state.volatility_alert_writer(out, False)))
     got = common.read_batches(spark, f"{out}/alerts")
     want = vol.report_volatility_alerts(vol.volatility_alerts(
-        vol.running_turnover(parse.parse_quotes(rows), w), tiers))
+        vol.running_turnover(parse.parse_quotes(rows), w, mode), tiers))
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
-    assert got.count() == 2
+    assert got.count() == alerts
 
 
 def test_amount_stream_equals_batch(spark, tmp_path):
