@@ -1,4 +1,4 @@
-"""Physical plan checks: broadcast watchlists, no Python in batch jobs, pruned scans."""
+"""Physical plan checks: broadcast watchlists, no Python in batch jobs, pruned scans, sliding sums as runs."""
 
 from __future__ import annotations
 
@@ -37,3 +37,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     from tapewatch.plans import offsets
     text = offsets.partition_end_offsets(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in text
+
+
+@pytest.mark.parametrize("name", ["sliding_amount"])
+def test_sliding_sums_are_not_aggregated_once_expanded(spark, small_dir, name):
+    text = plan_text(getattr(amount, name)(spark, small_dir))
+    assert text.rindex("Generate explode(sequence(") < text.index("HashAggregate")
