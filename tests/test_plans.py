@@ -39,7 +39,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in text
 
 
-@pytest.mark.parametrize("name", ["sliding_amount"])
+@pytest.mark.parametrize("name", ["sliding_amount", "sliding_buy_sell"])
 def test_sliding_sums_are_not_aggregated_once_expanded(spark, small_dir, name):
     text = plan_text(getattr(amount, name)(spark, small_dir))
     assert text.rindex("Generate explode(sequence(") < text.index("HashAggregate")
