@@ -43,3 +43,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_sliding_sums_are_not_aggregated_once_expanded(spark, small_dir, name):
     text = plan_text(getattr(amount, name)(spark, small_dir))
     assert text.rindex("Generate explode(sequence(") < text.index("HashAggregate")
+
+
+def test_peaks_need_no_row_per_window(spark, small_dir):
+    assert "explode(sequence(" not in plan_text(amount.peak_sliding_amount(spark, small_dir))
