@@ -228,3 +228,13 @@ def test_started_jobs_resume_from_their_checkpoint(spark, tmp_path):
     alerts = common.read_batches(spark, str(tmp_path / "amount" / "alerts"))
     assert sorted(int(r.amount) for r in alerts.collect()) == [100, 100, 200, 200, 300]
     assert arch.read_archive(spark, str(tmp_path / "archive")).count() == 3
+
+
+def test_state_has_no_more_parts_than_cores(spark):
+    """Each part costs time in every micro-batch, so a session made for large shuffles does not set their number."""
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "200")
+    parts = int(common.state_session(wide).conf.get("spark.sql.shuffle.partitions"))
+    assert parts == max(common.LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    wide.conf.set("spark.sql.shuffle.partitions", "3")
+    assert common.state_session(wide).conf.get("spark.sql.shuffle.partitions") == "3"
