@@ -238,3 +238,26 @@ def test_state_has_no_more_parts_than_cores(spark):
     assert parts == max(common.LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
     wide.conf.set("spark.sql.shuffle.partitions", "3")
     assert common.state_session(wide).conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_arrival_time_alerts_sum_over_micro_batches(spark, tmp_path):
+    """Windows hold what arrived within their width: all of a fast replay, whatever the trades' own times."""
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    parts = [[trade(1, 0, "A", "B", 60, 1), trade(2, 9000, "A", "B", 30, 1), trade(3, 0, "A", "S", 50, 1), trade(3, 0, "A", "S", 50, 1)],
+             [trade(4, 0, "A", "B", 40, 1), trade(5, 0, "Z", "B", 500, 1)]]
+    for rows in parts:
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+    session = monitors.stream_session(spark)
+    alerts = monitors.arrival_time_amount_stream(read_file_topic(session, topic, 1), ids(session, ["A"]), SlidingWindow(600, 60),
+                                                 Tiers(80, 100, 120))
+    query = common.start(alerts, str(tmp_path / "checkpoint"), monitors.updated_alert_writer(out), {"availableNow": True},
+                         output_mode="update")
+    common.run_to_end(query)
+    updates = common.read_batches(spark, out)
+    first = updates.where("batch_id = 0").select("account", "side", "amount", "threshold").collect()
+    assert len(first) == 10 and {(r.account, r.side, int(r.amount), int(r.threshold)) for r in first} == {("A", "B", 90, 80)}
+    last = monitors.latest_updates(updates, ["window_end", "account", "side"])
+    assert last.agg(F.max("amount")).first()[0] == 130 and last.where("amount = 130").count() >= 9
+    assert last.where("amount = 130 and threshold <> 120").count() == 0
+    # State holds the records seen and one entry for each group of accounts, not one for each window.
+    assert max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress) < 15
