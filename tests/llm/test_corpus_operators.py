@@ -148,6 +148,19 @@ def test_vector_search_finds_nine_in_ten(spark):
     assert found >= 0.9 * 10 * len(got)
 
 
+def test_windows_are_worked_out_once_for_all_queries():
+    vectors = np.random.default_rng(2).standard_normal((2000, 32))
+    longest = np.sqrt((vectors ** 2).sum(axis=1)).max()
+    index = nearest.CollisionIndex(np.arange(2000), vectors, longest)
+    place = np.append(vectors[7] / np.sqrt(vectors[7] @ vectors[7]), 0.0) @ index.lines
+    rest = np.sqrt(longest ** 2 - (vectors ** 2).sum(axis=1))
+    places = np.hstack([vectors, rest[:, None]]) @ index.lines / longest
+    around = np.clip(np.rint(place / nearest.CELL), -(nearest.CELLS // 2), nearest.CELLS // 2) * nearest.CELL
+    want = (np.abs(places - around) <= nearest.HALF_WIDTH).sum(axis=1)
+    # Single precision may put a vector on a window's edge to either side.
+    assert np.abs(index.collisions(place).astype(int) - want).max() <= 1
+
+
 def test_languages_of_held_out_and_mixed_texts():
     letters = {"xa": "abcdei", "xb": "mnopru"}
     word = lambda lang: "".join(RNG.choice(letters[lang]) for _ in range(RNG.randint(2, 7)))
