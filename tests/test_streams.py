@@ -240,6 +240,15 @@ def test_state_has_no_more_parts_than_cores(spark):
     assert common.state_session(wide).conf.get("spark.sql.shuffle.partitions") == "3"
 
 
+def test_state_of_capped_batches_has_few_parts(spark):
+    """A part costs the same time for a few records as for many."""
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "200")
+    assert common.state_session(wide, 2 * common.RECORDS_PER_PART).conf.get("spark.sql.shuffle.partitions") == "2"
+    assert common.state_session(wide, 10**9).conf.get("spark.sql.shuffle.partitions") == common.state_session(wide) \
+        .conf.get("spark.sql.shuffle.partitions")
+
+
 def test_arrival_time_alerts_sum_over_micro_batches(spark, tmp_path):
     """Windows hold what arrived within their width: all of a fast replay, whatever the trades' own times."""
     topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
