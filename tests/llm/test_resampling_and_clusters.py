@@ -54,6 +54,18 @@ def test_digest_index_takes_in_only_new_texts(spark, tmp_path):
     assert "SortMergeJoin" in plan and "SelectedBucketsCount: 4 out of 4" in plan
 
 
+def test_digest_index_has_one_file_for_a_bucket(spark, tmp_path, monkeypatch):
+    """However many tasks a shuffle has: else an index of many buckets falls into thousands of small files."""
+    frame = type(spark.range(0))
+    original = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, n, *by: original(self, 7, *(by if isinstance(n, int) else (n, *by))))
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    digests.create_index(spark, "texts_in_files", str(tmp_path / "files"), buckets=4)
+    digests.append_new(digests.text_digests(docs), "texts_in_files")
+    assert spark.table("texts_in_files").count() == 500
+    assert len(list((tmp_path / "files").glob("part-*.parquet"))) == 4
+
+
 @pytest.mark.parametrize("piece", [1 << 20, 16])
 def test_feature_hashes_equal_hashes_of_joined_words(monkeypatch, piece):
     monkeypatch.setattr(resampling, "PIECE_BYTES", piece)
