@@ -150,6 +150,20 @@ def test_volatility_stream_equals_batch(spark, tmp_path, mode, alerts):
     assert got.count() == alerts
 
 
+def test_volatility_modes_share_one_stream(spark, tmp_path):
+    out, w = str(tmp_path / "out"), SlidingWindow(2, 1)
+    tiers = VolatilityTiers(Tiers("0.02", "0.04", "0.06"), Tiers("0.05", "0.2", "0.4"))
+    qs = [quote(1, 0.5, 100, "10.0"), quote(2, 1.5, 100, "10.5"), quote(3, 2.5, 200, "10.0"), quote(4, 3.5, 100, "10.2")]
+    session = monitors.stream_session(spark)
+    rows = run_in_two_parts(session, tmp_path, qs[:2], qs[2:], lambda s: (
+        state.volatility_alert_stream(s, None, w, tiers, mode=vol.MODES), state.volatility_alert_writer(out, False)))
+    got, lines = common.read_batches(spark, f"{out}/alerts"), list((tmp_path / "out" / "lines").glob("batch-*/mode=*"))
+    for mode in vol.MODES:
+        want = vol.report_volatility_alerts(vol.volatility_alerts(vol.running_turnover(parse.parse_quotes(rows), w, mode), tiers))
+        assert sorted(got.where(F.col("mode") == mode).drop("mode").collect()) == sorted(want.collect())
+    assert {folder.name for folder in lines} == {f"mode={mode}" for mode in vol.MODES}
+
+
 def test_amount_stream_equals_batch(spark, tmp_path):
     out = str(tmp_path / "out")
     watched = ids(spark, ["A"])
